@@ -92,7 +92,8 @@ def route_events(validated: DataFrame, config: CleaningConfig = CleaningConfig()
     checkpoint_dir(validated.sparkSession)
     # Materialize the narrow routing input once: later steps read it several
     # times, and planning them over the decode expressions would repeat them.
-    narrow = validated.select(*keep).checkpoint()
+    # A message read twice (same id) counts once.
+    narrow = validated.select(*keep).dropDuplicates(ids).checkpoint()
 
     valid = narrow.filter(F.col("is_valid")).drop("validation_errors")
     seed_time = None
