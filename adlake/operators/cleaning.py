@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from adlake import schemas as S
 from adlake.operators.dedup import first_within_ttl
 from adlake.operators.watermark import route_late, with_watermark
-from adlake.session import checkpoint_dir
+from adlake.session import checkpoint_dir, materialize
 
 # Columns carried through routing: enough for the route table and for metrics.
 NARROW_FIELDS = ("event_id", "event_type", "event_time", "ingestion_time", "campaign_id",
@@ -93,7 +93,7 @@ def route_events(validated: DataFrame, config: CleaningConfig = CleaningConfig()
     # Materialize the narrow routing input once: later steps read it several
     # times, and planning them over the decode expressions would repeat them.
     # A message read twice (same id) counts once.
-    narrow = validated.select(*keep).dropDuplicates(ids).checkpoint()
+    narrow = materialize(validated.select(*keep).dropDuplicates(ids), "routing-input")
 
     valid = narrow.filter(F.col("is_valid")).drop("validation_errors")
     seed_time = None
@@ -101,12 +101,13 @@ def route_events(validated: DataFrame, config: CleaningConfig = CleaningConfig()
         seed_time = F.lit(seeds.max_event_time).cast("timestamp")
     wm = route_late(with_watermark(valid, config.order_cols, "event_time", config.delay_ms,
                                    seed_time, config.chunk_cols, config.rows_per_chunk))
-    wm = wm.checkpoint()
+    wm = materialize(wm, "watermarked")
 
     on_time = wm.filter(~F.col("late"))
     stage1 = first_within_ttl(on_time, "event_id", config.order_cols, "ingestion_time",
                               config.event_ttl_hours * 3600, ids,
-                              seeds.event_keys if seeds else None, "_accepted1").checkpoint()
+                              seeds.event_keys if seeds else None, "_accepted1")
+    stage1 = materialize(stage1, "first-stage")
     survivors = (stage1.filter(F.col("_accepted1"))
                  .withColumn("_conv_key", conversion_key(F.col("event_type"), F.col("conversion_id"),
                                                          F.col("event_id"))))

@@ -48,23 +48,19 @@ def _time_field(v: Column, name: str, t: Column, iso_pattern: str) -> tuple[Colu
     return value, ok
 
 
-def decode_events(raw: DataFrame, payload_col: str = "raw_payload") -> DataFrame:
-    """Add ``decode_status`` and the 19 typed event fields to each raw message.
+# Field schema of the fast path: every event field as text.
+_FAST_SCHEMA = "struct<" + ", ".join(f"{n}: string" for n in EVENT_FIELDS) + ", _corrupt: string>"
+_FAST_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
+                 "allowNonNumericNumbers": "false"}
+_JSON_WS = "[ \t\r\n]"
 
-    Helper columns ``_cost_negative``, ``_revenue_negative`` and
-    ``_conversion_value_negative`` carry the sign of each amount before
-    rounding for the validation rules.  ``raw_payload`` is kept verbatim.
-    """
-    v = F.col("_v")
-    parsed = raw.withColumn("_v", F.try_parse_json(F.col(payload_col)))
-    parsed = parsed.withColumn("_top", F.schema_of_variant(v))
-    types = {name: V.json_type(v, name) for name in EVENT_FIELDS}
-    parsed = parsed.withColumns({f"_t_{n}": t for n, t in types.items()})
-    tcol = {n: F.col(f"_t_{n}") for n in EVENT_FIELDS}
 
+def _exact_fields(v: Column) -> tuple[dict[str, Column], dict[str, Column], Column]:
+    """(values, negative flags, all_ok) of the exact variant path."""
     values: dict[str, Column] = {}
+    negatives: dict[str, Column] = {}
     oks: list[Column] = []
-    extras: dict[str, Column] = {}
+    tcol = {n: F.col(f"_t_{n}") for n in EVENT_FIELDS}
     for name in TEXT_FIELDS:
         values[name] = V.as_text(v, name)
         oks.append(~F.coalesce(V.is_container(tcol[name]), F.lit(False)))
@@ -77,22 +73,103 @@ def decode_events(raw: DataFrame, payload_col: str = "raw_payload") -> DataFrame
         if name in ("cost", "revenue"):
             value = F.when(tcol[name].isNull(), F.lit(0).cast(MONEY)).otherwise(value)
         values[name] = value
-        extras[f"_{name}_negative"] = negative
+        negatives[name] = negative
         oks.append(ok)
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    all_ok = is_object
+    for ok in oks:
+        all_ok = all_ok & F.coalesce(ok, F.lit(False))
+    return values, negatives, all_ok
 
-    is_object = F.coalesce(F.col("_top").startswith("OBJECT"), F.lit(False))
-    is_null_record = F.coalesce(F.col("_top") == F.lit("VOID"), F.lit(False))
-    all_ok = F.lit(True)
+
+def _fast_fields() -> tuple[dict[str, Column], dict[str, Column], Column]:
+    """(values, negative flags, all_ok) of the fast path over ``_j``."""
+    values: dict[str, Column] = {}
+    negatives: dict[str, Column] = {}
+    oks: list[Column] = []
+    for name in TEXT_FIELDS:
+        values[name] = F.col(f"_j.{name}")
+    for name in TIME_FIELDS:
+        text = F.col(f"_j.{name}")
+        blank = is_blank(text)
+        iso_ok = text.rlike(V.ISO_WITH_ZONE)
+        ts = F.when(iso_ok, F.upper(text).try_cast("timestamp"))
+        values[name] = F.when(blank, F.lit(None).cast("timestamp")).otherwise(ts)
+        oks.append(text.isNull() | blank | ts.isNotNull())
+    for name in MONEY_FIELDS:
+        text = F.col(f"_j.{name}")
+        is_dec = text.rlike(V.DECIMAL_TEXT)
+        wide = F.when(is_dec, text.try_cast("decimal(38,18)"))
+        rounded = wide.try_cast(MONEY)
+        values[name] = rounded
+        negatives[name] = F.coalesce(wide < F.lit(0), F.lit(False))
+        oks.append(text.isNull() | rounded.isNotNull())
+    all_ok = F.col("_j._corrupt").isNull()
     for ok in oks:
         all_ok = all_ok & F.coalesce(ok, F.lit(False))
-    status = (F.when(is_null_record, F.lit("null"))
-              .when(is_object & all_ok, F.lit("ok"))
+    return values, negatives, all_ok
+
+
+def decode_events(raw: DataFrame, payload_col: str = "raw_payload") -> DataFrame:
+    """Add ``decode_status`` and the 19 typed event fields to each raw message.
+
+    Most messages take a fast path: one ``from_json`` into strings and exact
+    decimals.  Messages the fast reader cannot judge alone (an event field
+    holding a container, a null or absent amount, a numeric time, a reader
+    error on an object) take the exact path: one ``try_parse_json`` and typed
+    reads from the variant.  Both paths apply the same rules.
+
+    Helper columns ``_cost_negative``, ``_revenue_negative`` and
+    ``_conversion_value_negative`` carry the sign of each amount before
+    rounding for the validation rules.  ``raw_payload`` is kept verbatim.
+    """
+    payload = F.col(payload_col)
+    head = F.regexp_replace(payload, f"^{_JSON_WS}+", "")
+    df = raw.withColumn("_j", F.from_json(payload, _FAST_SCHEMA, _FAST_OPTIONS))
+    df = df.withColumn("_head", F.substring(head, 1, 4))
+    starts_object = F.col("_head").startswith("{")
+    # An absent amount is 0 but an explicit null is an error, for cost and revenue only.
+    money_null = F.col("_j.cost").isNull() | F.col("_j.revenue").isNull()
+    numeric_time = F.lit(False)
+    for name in TIME_FIELDS:
+        numeric_time = numeric_time | F.coalesce(F.col(f"_j.{name}").rlike(V.DECIMAL_TEXT), F.lit(False))
+    # The text reader renders a container as its JSON text and a JSON number
+    # through a double: texts that may be containers, and long or exponent
+    # numbers, are judged on the exact path.
+    maybe_container = F.lit(False)
+    for name in TEXT_FIELDS:
+        maybe_container = maybe_container | F.coalesce(
+            F.substring(F.col(f"_j.{name}"), 1, 1).isin("{", "["), F.lit(False))
+    long_number = F.lit(False)
+    for name in MONEY_FIELDS:
+        text = F.col(f"_j.{name}")
+        long_number = long_number | F.coalesce(
+            text.contains("E") | text.contains("e")
+            | (F.length(F.regexp_replace(text, "[^0-9]", "")) > F.lit(15)), F.lit(False))
+    exact = starts_object & (maybe_container | money_null | numeric_time | long_number
+                             | F.col("_j._corrupt").isNotNull())
+    df = df.withColumn("_exact", F.coalesce(exact, F.lit(False)))
+    df = df.withColumn("_v", F.when(F.col("_exact"), F.try_parse_json(payload)))
+    df = df.withColumns({f"_t_{n}": F.when(F.col("_exact"), V.json_type(F.col("_v"), n)) for n in EVENT_FIELDS})
+
+    ex_values, ex_neg, ex_ok = _exact_fields(F.col("_v"))
+    fa_values, fa_neg, fa_ok = _fast_fields()
+    use_exact = F.col("_exact")
+    is_null_record = F.col("_head").startswith("null") & F.try_parse_json(payload).isNotNull() \
+        & F.coalesce(F.schema_of_variant(F.try_parse_json(payload)) == F.lit("VOID"), F.lit(False))
+    ok = F.when(use_exact, ex_ok).otherwise(starts_object & fa_ok)
+    status = (F.when(F.col("_head").startswith("null") & is_null_record, F.lit("null"))
+              .when(F.coalesce(ok, F.lit(False)), F.lit("ok"))
               .otherwise(F.lit("failed")))
-    parsed = parsed.withColumn("decode_status", status)
+    df = df.withColumn("decode_status", status)
     good = F.col("decode_status") == F.lit("ok")
-    out_cols = {name: F.when(good, values[name]).cast(
-        MONEY if name in MONEY_FIELDS else ("timestamp" if name in TIME_FIELDS else "string"))
-        for name in EVENT_FIELDS}
-    out_cols.update({k: F.when(good, e).otherwise(F.lit(False)) for k, e in extras.items()})
-    drop = ["_v", "_top"] + [f"_t_{n}" for n in EVENT_FIELDS]
-    return parsed.withColumns(out_cols).drop(*drop)
+    out_cols = {}
+    for name in EVENT_FIELDS:
+        kind = MONEY if name in MONEY_FIELDS else ("timestamp" if name in TIME_FIELDS else "string")
+        value = F.when(use_exact, ex_values[name]).otherwise(fa_values[name])
+        out_cols[name] = F.when(good, value).cast(kind)
+    for name in MONEY_FIELDS:
+        neg = F.when(use_exact, ex_neg[name]).otherwise(fa_neg[name])
+        out_cols[f"_{name}_negative"] = F.when(good, neg).otherwise(F.lit(False))
+    drop = ["_j", "_head", "_exact", "_v"] + [f"_t_{n}" for n in EVENT_FIELDS]
+    return df.withColumns(out_cols).drop(*drop)

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from adlake.session import checkpoint_dir
+from adlake.session import checkpoint_dir, materialize
 
 # Upper bound on chain rounds; each round is one aggregate over the remaining
 # candidates, and a key needs one round per accepted repeat beyond the first.
@@ -69,18 +69,18 @@ def first_within_ttl(df: DataFrame, key_col: str, order_cols: Sequence[str], clo
 
     extra: list[DataFrame] = []
     checkpoint_dir(df.sparkSession)
-    cands = (msgs.join(complex_keys, "_k")
-             .filter(F.col("_clock") >= F.col("_t") + ttl_us).drop("_t")).checkpoint()
+    cands = materialize(msgs.join(complex_keys, "_k")
+                        .filter(F.col("_clock") >= F.col("_t") + ttl_us).drop("_t"), "ttl-candidates")
     rounds = 0
     while not cands.isEmpty():
         rounds += 1
         if rounds > MAX_ROUNDS:
             raise RuntimeError("time-to-live chain longer than MAX_ROUNDS")
-        nxt = (cands.groupBy("_k").agg(F.min(F.struct("_ord", "_clock", "_id")).alias("_f"))
-               .select("_k", F.col("_f._id").alias("_id"), F.col("_f._clock").alias("_t"))).checkpoint()
+        nxt = materialize(cands.groupBy("_k").agg(F.min(F.struct("_ord", "_clock", "_id")).alias("_f"))
+                          .select("_k", F.col("_f._id").alias("_id"), F.col("_f._clock").alias("_t")), "ttl-accepted")
         extra.append(nxt.select("_id"))
-        cands = (cands.join(nxt.select("_k", "_t"), "_k")
-                 .filter(F.col("_clock") >= F.col("_t") + ttl_us).drop("_t")).checkpoint()
+        cands = materialize(cands.join(nxt.select("_k", "_t"), "_k")
+                            .filter(F.col("_clock") >= F.col("_t") + ttl_us).drop("_t"), "ttl-candidates")
 
     keyed = df.join(first.select(F.col("_k").alias(key_col), "_first_id"), key_col, "left")
     accepted = F.coalesce(F.struct(*ids) == F.col("_first_id"), F.lit(False))

@@ -66,11 +66,11 @@ def invalid_raw_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def _narrow_valid(spark: SparkSession, folder: str) -> DataFrame:
     """Valid messages with the fields the watermark needs, materialized once."""
-    from adlake.session import checkpoint_dir
+    from adlake.session import checkpoint_dir, materialize
     v = pipeline_rules(_decoded(spark, folder))
     checkpoint_dir(spark)
     keep = list(S.RAW_ORDER) + ["event_id", "event_time", "is_valid"]
-    return v.select(*keep).dropDuplicates(RAW_ID).checkpoint().filter(F.col("is_valid"))
+    return materialize(v.select(*keep).dropDuplicates(RAW_ID), "valid").filter(F.col("is_valid"))
 
 
 def watermark_raw_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,11 +401,11 @@ def normalize_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     The verdicts are materialized before filtering on them, so the filter
     never re-evaluates the rules inside the scan.
     """
-    from adlake.session import checkpoint_dir
+    from adlake.session import checkpoint_dir, materialize
     raw = _raw(spark, folder)
     checked = strict_rules(raw.filter(strict_json.strict_object(F.col("raw_payload"))))
     checkpoint_dir(spark)
-    verdicts = checked.select(*RAW_ID, "raw_payload", "is_valid", "errors").checkpoint()
+    verdicts = materialize(checked.select(*RAW_ID, "raw_payload", "is_valid", "errors"), "verdicts")
     return normalize(verdicts.filter(F.col("is_valid"))).select(*RAW_ID, *S.EVENT_FIELDS, "raw_payload")
 
 

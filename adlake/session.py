@@ -13,6 +13,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Fall back from whole-stage code generation when a fused method would be
+    # too large for the JVM to JIT-compile (the documented HotSpot setting).
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -57,3 +60,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def materialize(df, label: str = "step"):
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage the way a reliable checkpoint does (the files live
+    in the cluster's shared checkpoint folder, so lost executors lose
+    nothing), in one job, and the result reads back with column pruning and
+    filter pushdown.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    base = checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/adlake-{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
