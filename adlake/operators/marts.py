@@ -132,3 +132,68 @@ def mart_consistency(minute_metrics: DataFrame, hourly_metrics: DataFrame,
         f"stack({len(measures)}, {stacked}) as (measure, minute_value, hourly_value, daily_value)"))
     return long.withColumn("agrees", (F.col("minute_value") == F.col("hourly_value"))
                            & (F.col("hourly_value") == F.col("daily_value")))
+
+
+def _rate_sql(n: str, d: str) -> str:
+    return f"CASE WHEN CAST({d} AS DOUBLE) = 0 THEN 0.0 ELSE CAST({n} AS DOUBLE) / CAST({d} AS DOUBLE) END"
+
+
+_SUMS_SQL = ("CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks, "
+             "CAST(sum(conversions) AS BIGINT) AS conversions, CAST(sum(cost) AS DECIMAL(18,6)) AS cost, "
+             "CAST(sum(revenue) AS DECIMAL(18,6)) AS revenue")
+_RATES_SQL = (f"{_rate_sql('clicks', 'impressions')} AS ctr, {_rate_sql('conversions', 'clicks')} AS cvr, "
+              f"{_rate_sql('revenue', 'cost')} AS roas")
+
+
+def _latest(table: str, keys: str) -> str:
+    order = "updated_at DESC, impressions DESC, clicks DESC, conversions DESC, cost DESC, revenue DESC, ctr DESC, cvr DESC, roas DESC"
+    return (f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) "
+            f"AS _rn FROM {table}) WHERE _rn = 1)")
+
+
+def hourly_sql(minutes: str) -> str:
+    return f"""
+SELECT CAST(h AS DATE) AS metric_date, h AS window_start, h + INTERVAL 1 HOUR AS window_end, campaign_id,
+       advertiser_id, impressions, clicks, conversions, {_RATES_SQL}, cost, revenue
+FROM (SELECT metric_date, date_trunc('hour', timezone('UTC', window_start)) AS h, campaign_id, advertiser_id, {_SUMS_SQL}
+      FROM {minutes} GROUP BY ALL)"""
+
+
+def daily_sql(hours: str) -> str:
+    return f"""
+SELECT metric_date, campaign_id, advertiser_id, impressions, clicks, conversions, {_RATES_SQL}, cost, revenue
+FROM (SELECT metric_date, campaign_id, advertiser_id, {_SUMS_SQL} FROM {hours} GROUP BY ALL)"""
+
+
+def advertiser_sql(days: str) -> str:
+    return f"""
+SELECT metric_date, advertiser_id, campaign_count, impressions, clicks, conversions, {_RATES_SQL}, cost, revenue
+FROM (SELECT metric_date, advertiser_id, CAST(count(DISTINCT campaign_id) AS BIGINT) AS campaign_count, {_SUMS_SQL}
+      FROM {days} GROUP BY ALL)"""
+
+
+_MINUTE_KEYS = "metric_date, campaign_id, advertiser_id, window_start"
+
+# Reference SQL (DuckDB) of each mart over the newest stored rows of the grain below.
+HOURLY_FROM_MINUTES_SQL = hourly_sql(_latest("minute_metrics", _MINUTE_KEYS))
+DAILY_FROM_HOURS_SQL = daily_sql(_latest("hourly_metrics", _MINUTE_KEYS))
+ADVERTISER_FROM_DAILY_SQL = advertiser_sql(_latest("daily_metrics", "metric_date, campaign_id, advertiser_id"))
+
+
+def tagged_marts_sql(minute_filter: str = "TRUE") -> str:
+    """Reference SQL (DuckDB) of the three rebuilt marts, tagged, from minute rows matching a filter."""
+    minutes = _latest(f"(SELECT * FROM minute_metrics WHERE {minute_filter})", _MINUTE_KEYS)
+    return f"""
+WITH h AS ({hourly_sql(minutes)}), d AS ({daily_sql('h')}), a AS ({advertiser_sql('d')})
+SELECT 'hourly' AS mart, metric_date, window_start, window_end, campaign_id, advertiser_id,
+       CAST(NULL AS BIGINT) AS campaign_count, impressions, clicks, conversions, ctr, cvr, cost, revenue, roas FROM h
+UNION ALL
+SELECT 'daily', metric_date, CAST(NULL AS TIMESTAMP), CAST(NULL AS TIMESTAMP), campaign_id, advertiser_id,
+       CAST(NULL AS BIGINT), impressions, clicks, conversions, ctr, cvr, cost, revenue, roas FROM d
+UNION ALL
+SELECT 'advertiser', metric_date, CAST(NULL AS TIMESTAMP), CAST(NULL AS TIMESTAMP), CAST(NULL AS VARCHAR),
+       advertiser_id, campaign_count, impressions, clicks, conversions, ctr, cvr, cost, revenue, roas FROM a"""
+
+
+BACKFILL_MARTS_SQL = tagged_marts_sql()
+REBUILD_MARTS_SQL = tagged_marts_sql("metric_date = DATE '2026-03-03'")

@@ -48,3 +48,28 @@ def finish_metrics(agg: DataFrame, window: str | None) -> DataFrame:
     out = out.withColumns({"metric_date": F.to_date("window_start"),
                            "window_end": F.col("window_start") + F.expr(f"INTERVAL {window}")})
     return out.select(*MINUTE_COLUMNS)
+
+
+def _rate_sql(n: str, d: str) -> str:
+    return f"CASE WHEN CAST({d} AS DOUBLE) = 0 THEN 0.0 ELSE CAST({n} AS DOUBLE) / CAST({d} AS DOUBLE) END"
+
+
+# Reference SQL (DuckDB) for the minute metrics of the clean table.
+MINUTE_METRICS_SQL = f"""
+WITH e AS (
+  SELECT date_trunc('minute', timezone('UTC', event_time)) AS window_start, campaign_id, advertiser_id,
+         event_type, cost, revenue FROM silver_events),
+a AS (
+  SELECT window_start, campaign_id, advertiser_id,
+         CAST(count(*) FILTER (WHERE event_type = 'impression') AS BIGINT) AS impressions,
+         CAST(count(*) FILTER (WHERE event_type = 'click') AS BIGINT) AS clicks,
+         CAST(count(*) FILTER (WHERE event_type = 'conversion') AS BIGINT) AS conversions,
+         CAST(sum(coalesce(cost, 0)) AS DECIMAL(18,6)) AS cost,
+         CAST(sum(coalesce(revenue, 0)) AS DECIMAL(18,6)) AS revenue
+  FROM e GROUP BY ALL)
+SELECT CAST(window_start AS DATE) AS metric_date, window_start, window_start + INTERVAL 1 MINUTE AS window_end,
+       campaign_id, advertiser_id, impressions, clicks, conversions,
+       {_rate_sql('clicks', 'impressions')} AS ctr, {_rate_sql('conversions', 'clicks')} AS cvr,
+       cost, revenue, {_rate_sql('revenue', 'cost')} AS roas
+FROM a
+"""

@@ -165,3 +165,24 @@ def enforce_constraints(rows: DataFrame) -> DataFrame:
     if broken:
         raise ConstraintViolation(", ".join(f"{rule}={n}" for rule, n in broken))
     return rows
+
+
+_NEG_RATES = "(ctr < 0 OR cvr < 0 OR roas < 0)"
+
+# Reference SQL (DuckDB) of the metric-table checks, every stored version counted.
+GOLD_CHECK_SQL = {
+    "gold_campaign_metrics_minutely_negative_rates": f"SELECT count(*) FILTER (WHERE {_NEG_RATES}) FROM minute_metrics",
+    "gold_campaign_metrics_minutely_negative_money": "SELECT count(*) FILTER (WHERE cost < 0 OR revenue < 0) FROM minute_metrics",
+    "gold_campaign_metrics_minutely_ctr_division_by_zero": "SELECT count(*) FILTER (WHERE impressions = 0 AND ctr <> 0) FROM minute_metrics",
+    "gold_campaign_metrics_minutely_cvr_division_by_zero": "SELECT count(*) FILTER (WHERE clicks = 0 AND cvr <> 0) FROM minute_metrics",
+    "gold_campaign_metrics_minutely_roas_division_by_zero": "SELECT count(*) FILTER (WHERE cost = 0 AND roas <> 0) FROM minute_metrics",
+    "gold_campaign_metrics_daily_negative_rates": f"SELECT count(*) FILTER (WHERE {_NEG_RATES}) FROM daily_metrics",
+    "gold_advertiser_mart_daily_negative_rates": f"SELECT count(*) FILTER (WHERE {_NEG_RATES}) FROM advertiser_daily",
+}
+
+
+def gold_check_sql(name: str) -> str:
+    return f"SELECT '{name}' AS check_name, CAST(({GOLD_CHECK_SQL[name]}) AS BIGINT) AS violations"
+
+
+GOLD_QUALITY_REPORT_SQL = " UNION ALL ".join(gold_check_sql(n) for n in GOLD_CHECK_SQL)

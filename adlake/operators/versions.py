@@ -45,3 +45,15 @@ def for_metric_date(df: DataFrame, metric_date: dt.date | None = None,
     if isinstance(metric_date, dt.datetime) or not isinstance(metric_date, dt.date):
         raise TypeError("metric_date must be a datetime.date")
     return df.filter(F.col("metric_date") == F.lit(metric_date))
+
+
+def latest_version_sql(table: str, keys: Sequence[str]) -> str:
+    """Reference SQL (DuckDB): newest version per key of a stored metric table."""
+    order = ", ".join(f"{c} DESC" for c in ("updated_at",) + TIE_BREAK)
+    return (f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(keys)} "
+            f"ORDER BY {order}) AS _rn FROM {table}) WHERE _rn = 1")
+
+
+# Reference SQL (DuckDB) for the newest minute versions and for one rebuild date.
+LATEST_MINUTE_SQL = latest_version_sql("minute_metrics", MINUTE_KEY)
+MINUTE_ROWS_OF_DATE_SQL = "SELECT * FROM minute_metrics WHERE metric_date = DATE '2026-03-03'"
