@@ -415,3 +415,22 @@ def clean_ad_events_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["ROUTE_OUTPUT"]
+
+
+def run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """End-of-run status: event-table counts, the campaign top ten and metric-table counts.
+
+    One frame with a ``section`` column; each section keeps its own rows in a
+    shared layout (``name``, ``rank``, ``value`` and a JSON ``detail``).
+    """
+    events = event_table_counts(spark, folder).select(
+        F.lit("event_tables").alias("section"), F.col("table_name").alias("name"),
+        F.lit(None).cast("int").alias("rank"), F.col("row_count").alias("value"), F.lit(None).cast("string").alias("detail"))
+    top = top_campaigns(spark, folder)
+    top = top.select(F.lit("top_campaigns").alias("section"), F.col("campaign_id").alias("name"), "rank",
+                     F.col("impressions").alias("value"),
+                     F.to_json(F.struct("advertiser_id", "clicks", "conversions", "avg_ctr", "avg_cvr", "avg_roas")).alias("detail"))
+    gold = gold_status_counts(spark, folder).select(
+        F.lit("gold_tables").alias("section"), F.col("table_name").alias("name"), F.lit(None).cast("int").alias("rank"),
+        F.col("row_count").alias("value"), F.lit(None).cast("string").alias("detail"))
+    return events.unionByName(top).unionByName(gold)
