@@ -155,10 +155,10 @@ def decode_events(raw: DataFrame, payload_col: str = "raw_payload") -> DataFrame
     ex_values, ex_neg, ex_ok = _exact_fields(F.col("_v"))
     fa_values, fa_neg, fa_ok = _fast_fields()
     use_exact = F.col("_exact")
-    is_null_record = F.col("_head").startswith("null") & F.try_parse_json(payload).isNotNull() \
-        & F.coalesce(F.schema_of_variant(F.try_parse_json(payload)) == F.lit("VOID"), F.lit(False))
+    # The JSON literal null (after leading white space) is a null record.
+    is_null_record = F.col("_head") == F.lit("null")
     ok = F.when(use_exact, ex_ok).otherwise(starts_object & fa_ok)
-    status = (F.when(F.col("_head").startswith("null") & is_null_record, F.lit("null"))
+    status = (F.when(is_null_record, F.lit("null"))
               .when(F.coalesce(ok, F.lit(False)), F.lit("ok"))
               .otherwise(F.lit("failed")))
     df = df.withColumn("decode_status", status)
