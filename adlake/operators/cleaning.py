@@ -114,6 +114,7 @@ def route_events(validated: DataFrame, config: CleaningConfig = CleaningConfig()
     stage2 = first_within_ttl(survivors, "_conv_key", config.order_cols, "ingestion_time",
                               config.conversion_ttl_hours * 3600, ids,
                               seeds.conversion_keys if seeds else None, "_accepted2")
+    stage2 = materialize(stage2, "second-stage")
 
     base = ids + order + list(NARROW_FIELDS)
     no_errors = F.array().cast("array<string>")

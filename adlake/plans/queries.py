@@ -149,10 +149,16 @@ def clean_ad_events_resume(spark: SparkSession, folder: str) -> DataFrame:
     return clean_messages(_raw(spark, folder), seeds=seeds).route_table()
 
 
+def _appended(spark: SparkSession, run: CleaningRun, silver: DataFrame) -> DataFrame:
+    """The clean rows a run appends, materialized once for the checks that scan them."""
+    from adlake.session import materialize
+    return materialize(run.clean_rows(existing=silver), "appended")
+
+
 def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Clean-table rules over the stored rows plus the rows about to be appended."""
-    silver = _silver(spark, folder).select(*S.EVENT_FIELDS, "raw_payload")
-    rows = silver.unionByName(write_clean_rows(spark, folder))
+    silver = _silver(spark, folder)
+    rows = silver.select(*S.EVENT_FIELDS, "raw_payload").unionByName(_appended(spark, _run(spark, folder), silver))
     return Q.constraint_violations(rows)
 
 
@@ -227,7 +233,8 @@ def backfill_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_to_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw messages to minute metrics and all three marts."""
-    minutes = raw_to_minute_metrics(spark, folder).withColumn("updated_at", F.current_timestamp())
+    from adlake.session import materialize
+    minutes = materialize(raw_to_minute_metrics(spark, folder), "minutes").withColumn("updated_at", F.current_timestamp())
     return M.tag_mart(minutes.drop("updated_at"), "minute").unionByName(M.tagged_marts(minutes))
 
 
@@ -289,7 +296,7 @@ def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Event checks on the clean table after a run, then the routed sizes."""
     run = _run(spark, folder)
     silver = _silver(spark, folder)
-    clean_table = silver.select(*S.EVENT_FIELDS).unionByName(run.clean_rows(existing=silver).select(*S.EVENT_FIELDS))
+    clean_table = silver.select(*S.EVENT_FIELDS).unionByName(_appended(spark, run, silver).select(*S.EVENT_FIELDS))
     return Q.event_checks(clean_table).unionByName(Q.routed_counts(run.routes))
 
 
@@ -381,7 +388,7 @@ def event_table_counts(spark: SparkSession, folder: str) -> DataFrame:
     routes = run.routes
     return R.table_counts({
         "bronze_ad_events": bronze,
-        "silver_ad_events": silver.select("event_id").unionByName(run.clean_rows(existing=silver).select("event_id")),
+        "silver_ad_events": silver.select("event_id").unionByName(_appended(spark, run, silver).select("event_id")),
         "silver_invalid_events": routes.filter(F.col("route") == F.lit("invalid")),
         "silver_duplicate_events": routes.filter(F.col("route") == F.lit("duplicate")),
         "silver_late_events": routes.filter(F.col("route") == F.lit("late")),

@@ -127,3 +127,23 @@ def test_date_filter_accepts_only_dates(spark, data_dir):
         for_metric_date(mm, "2026-03-03")
     assert for_metric_date(mm, interval_start=dt.datetime(2026, 3, 3, 0, 0)).count() == \
         for_metric_date(mm, dt.date(2026, 3, 3)).count()
+
+
+def test_end_to_end_jobs_write_every_table(spark, data_dir, scratch):
+    from adlake.plans.jobs import run_collector, run_raw_to_marts
+    folder = f"{data_dir}/sf0.001"
+    lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
+    dry = run_collector(spark, lines, os.path.join(scratch, "dry"), dry_run=True)
+    assert not os.path.exists(os.path.join(scratch, "dry"))
+    res = run_collector(spark, lines, os.path.join(scratch, "collector"))
+    s = res.summary.first()
+    assert s["sent_records"] == dry.summary.first()["sent_records"] == s["bronze_records"]
+    raw = spark.read.parquet(f"{folder}/raw_events.parquet")
+    out = os.path.join(scratch, "lake")
+    stored = run_raw_to_marts(spark, raw, out)
+    for table in ("silver_ad_events", "silver_invalid_events", "silver_late_events", "silver_duplicate_events",
+                  "clean_topic", "gold_campaign_metrics_hourly", "gold_campaign_metrics_daily",
+                  "gold_advertiser_mart_daily"):
+        assert os.path.isdir(os.path.join(out, table)), table
+    hourly = spark.read.parquet(os.path.join(out, "gold_campaign_metrics_hourly"))
+    assert hourly.agg(F.sum("impressions")).first()[0] == stored.agg(F.sum("impressions")).first()[0]
