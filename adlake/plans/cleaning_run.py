@@ -10,6 +10,7 @@ from adlake import schemas as S
 from adlake.operators.cleaning import CleaningConfig, Seeds, route_events
 from adlake.operators.decode import decode_events
 from adlake.operators.validate import validate_events
+from adlake.session import spread
 
 ROUTE_OUTPUT = ("event_id", "route", "validation_errors", "watermark_time", "duplicate_key_type",
                 "duplicate_key_value")
@@ -90,5 +91,5 @@ def distinct_messages(raw: DataFrame, id_cols=S.RAW_ID) -> DataFrame:
 def clean_messages(raw: DataFrame, config: CleaningConfig = CleaningConfig(),
                    seeds: Seeds | None = None, payload_col: str = "raw_payload") -> CleaningRun:
     """Decode, validate and route raw messages."""
-    validated = decode_and_validate(raw, payload_col)
+    validated = decode_and_validate(spread(raw), payload_col)
     return CleaningRun(validated, route_events(validated, config, seeds), config)

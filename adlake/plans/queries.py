@@ -36,7 +36,8 @@ DECODED = ["decode_status"] + list(S.EVENT_FIELDS) + ["raw_payload"]
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "raw_events")
+    from adlake.session import spread
+    return spread(read_table(spark, folder, "raw_events"))
 
 
 def _run(spark: SparkSession, folder: str) -> CleaningRun:

@@ -77,3 +77,17 @@ def materialize(df, label: str = "step"):
     path = f"{base}/adlake-{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df):
+    """Spread an input with fewer partitions than the cluster has cores.
+
+    A small table stored as one or two files scans as one or two tasks; the
+    per-message decode is CPU-bound, so such an input is round-robin
+    repartitioned to the default parallelism first.  Large inputs already
+    have many splits and pass through unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

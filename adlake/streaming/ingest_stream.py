@@ -26,6 +26,7 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     return exploded.select("source_file", (F.col("pos") + F.lit(1)).cast("int").alias("line_number"), "raw_line")
 
 
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -148,3 +148,16 @@ def test_encode_round_trip(spark, data_dir):
     assert back.exceptAll(silver.select(*EVENT_FIELDS)).count() == 0
     with pytest.raises(Exception):
         decode_clean_messages(spark.createDataFrame([("{broken",)], "value string")).collect()
+
+
+def test_landing_folder_reader(spark, scratch):
+    from adlake.sources.landing import read_landing_files
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "ad-events-20260302-000000-0000001.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write('{"user_id":"u1"}\n\n{"user_id":"u2"}\r\n')
+    with open(os.path.join(folder, "notes.txt"), "w", encoding="utf-8") as fh:
+        fh.write("ignored\n")
+    lines = read_landing(read_landing_files(spark, folder))
+    got = sorted((r["line_number"], r["raw_line"]) for r in lines.collect())
+    assert got == [(1, '{"user_id":"u1"}'), (3, '{"user_id":"u2"}')]
