@@ -123,10 +123,34 @@ def decode_events(raw: DataFrame, payload_col: str = "raw_payload") -> DataFrame
     ``_conversion_value_negative`` carry the sign of each amount before
     rounding for the validation rules.  ``raw_payload`` is kept verbatim.
     """
+    steps = _decode_steps(payload_col)
+    df = raw
+    for cols in steps[:-1]:
+        df = df.withColumns(cols)
+    drop = ["_j", "_head", "_exact", "_v"] + [f"_t_{n}" for n in EVENT_FIELDS]
+    return df.withColumns(steps[-1]).drop(*drop)
+
+
+# Column expressions are unresolved and reusable: build them once per Spark
+# context instead of once per call (each builder call is a round trip to the JVM).
+_STEP_CACHE: dict = {}
+
+
+def _decode_steps(payload_col: str) -> list[dict[str, Column]]:
+    from pyspark import SparkContext
+    key = (id(SparkContext._active_spark_context), payload_col)
+    if key not in _STEP_CACHE:
+        _STEP_CACHE.clear()
+        _STEP_CACHE[key] = _build_decode_steps(payload_col)
+    return _STEP_CACHE[key]
+
+
+def _build_decode_steps(payload_col: str) -> list[dict[str, Column]]:
+    steps: list[dict[str, Column]] = []
     payload = F.col(payload_col)
     head = F.regexp_replace(payload, f"^{_JSON_WS}+", "")
-    df = raw.withColumn("_j", F.from_json(payload, _FAST_SCHEMA, _FAST_OPTIONS))
-    df = df.withColumn("_head", F.substring(head, 1, 4))
+    steps.append({"_j": F.from_json(payload, _FAST_SCHEMA, _FAST_OPTIONS)})
+    steps.append({"_head": F.substring(head, 1, 4)})
     starts_object = F.col("_head").startswith("{")
     # An absent amount is 0 but an explicit null is an error, for cost and revenue only.
     money_null = F.col("_j.cost").isNull() | F.col("_j.revenue").isNull()
@@ -148,9 +172,9 @@ def decode_events(raw: DataFrame, payload_col: str = "raw_payload") -> DataFrame
             | (F.length(F.regexp_replace(text, "[^0-9]", "")) > F.lit(15)), F.lit(False))
     exact = starts_object & (maybe_container | money_null | numeric_time | long_number
                              | F.col("_j._corrupt").isNotNull())
-    df = df.withColumn("_exact", F.coalesce(exact, F.lit(False)))
-    df = df.withColumn("_v", F.when(F.col("_exact"), F.try_parse_json(payload)))
-    df = df.withColumns({f"_t_{n}": F.when(F.col("_exact"), V.json_type(F.col("_v"), n)) for n in EVENT_FIELDS})
+    steps.append({"_exact": F.coalesce(exact, F.lit(False))})
+    steps.append({"_v": F.when(F.col("_exact"), F.try_parse_json(payload))})
+    steps.append({f"_t_{n}": F.when(F.col("_exact"), V.json_type(F.col("_v"), n)) for n in EVENT_FIELDS})
 
     ex_values, ex_neg, ex_ok = _exact_fields(F.col("_v"))
     fa_values, fa_neg, fa_ok = _fast_fields()
@@ -161,7 +185,7 @@ def decode_events(raw: DataFrame, payload_col: str = "raw_payload") -> DataFrame
     status = (F.when(is_null_record, F.lit("null"))
               .when(F.coalesce(ok, F.lit(False)), F.lit("ok"))
               .otherwise(F.lit("failed")))
-    df = df.withColumn("decode_status", status)
+    steps.append({"decode_status": status})
     good = F.col("decode_status") == F.lit("ok")
     out_cols = {}
     for name in EVENT_FIELDS:
@@ -171,5 +195,5 @@ def decode_events(raw: DataFrame, payload_col: str = "raw_payload") -> DataFrame
     for name in MONEY_FIELDS:
         neg = F.when(use_exact, ex_neg[name]).otherwise(fa_neg[name])
         out_cols[f"_{name}_negative"] = F.when(good, neg).otherwise(F.lit(False))
-    drop = ["_j", "_head", "_exact", "_v"] + [f"_t_{n}" for n in EVENT_FIELDS]
-    return df.withColumns(out_cols).drop(*drop)
+    steps.append(out_cols)
+    return steps

@@ -50,9 +50,22 @@ def pipeline_errors() -> Column:
             .otherwise(F.array_compact(F.array(*rules))))
 
 
+_CACHE: dict = {}
+
+
+def _errors_column() -> Column:
+    """The error expression, built once per Spark context (it is reusable)."""
+    from pyspark import SparkContext
+    key = id(SparkContext._active_spark_context)
+    if key not in _CACHE:
+        _CACHE.clear()
+        _CACHE[key] = pipeline_errors()
+    return _CACHE[key]
+
+
 def validate_events(decoded: DataFrame) -> DataFrame:
     """Add ``validation_errors`` (array<string>, empty when valid) and ``is_valid``."""
-    out = decoded.withColumn("validation_errors", pipeline_errors())
+    out = decoded.withColumn("validation_errors", _errors_column())
     return out.withColumn("is_valid", F.size("validation_errors") == F.lit(0))
 
 

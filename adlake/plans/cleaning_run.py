@@ -91,5 +91,5 @@ def distinct_messages(raw: DataFrame, id_cols=S.RAW_ID) -> DataFrame:
 def clean_messages(raw: DataFrame, config: CleaningConfig = CleaningConfig(),
                    seeds: Seeds | None = None, payload_col: str = "raw_payload") -> CleaningRun:
     """Decode, validate and route raw messages."""
-    validated = decode_and_validate(spread(raw), payload_col)
+    validated = decode_and_validate(spread(raw, list(config.id_cols)), payload_col)
     return CleaningRun(validated, route_events(validated, config, seeds), config)

@@ -79,15 +79,16 @@ def materialize(df, label: str = "step"):
     return spark.read.parquet(path)
 
 
-def spread(df):
+def spread(df, keys=()):
     """Spread an input with fewer partitions than the cluster has cores.
 
     A small table stored as one or two files scans as one or two tasks; the
-    per-message decode is CPU-bound, so such an input is round-robin
-    repartitioned to the default parallelism first.  Large inputs already
-    have many splits and pass through unchanged.
+    per-message decode is CPU-bound, so such an input is repartitioned to the
+    default parallelism first (by ``keys`` when given, so a later grouping on
+    them needs no second shuffle).  Large inputs already have many splits and
+    pass through unchanged.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, *keys) if keys else df.repartition(target)
     return df
