@@ -84,20 +84,27 @@ def tag_mart(df: DataFrame, mart: str) -> DataFrame:
     return df.select(*cols)
 
 
-def build_marts(minutes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def build_marts(minutes: DataFrame, materialize_levels: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(hourly, daily, advertiser) from minute rows of any set of dates.
 
     Grouping keeps ``metric_date``, so building every date at once equals
-    building the dates one by one.
+    building the dates one by one.  With ``materialize_levels`` the hourly and
+    daily levels are written once and each next level reads the stored rows,
+    so the newest-version pass over the minute rows runs once.
     """
+    from adlake.session import materialize
     hourly = hourly_from_minutes(latest_version(minutes, MINUTE_KEY))
+    if materialize_levels:
+        hourly = materialize(hourly, "hourly")
     daily = daily_from_hours(hourly)
+    if materialize_levels:
+        daily = materialize(daily, "daily")
     advertiser = advertiser_from_daily(daily)
     return hourly, daily, advertiser
 
 
 def tagged_marts(minutes: DataFrame) -> DataFrame:
-    hourly, daily, advertiser = build_marts(minutes)
+    hourly, daily, advertiser = build_marts(minutes, materialize_levels=True)
     return (tag_mart(hourly, "hourly").unionByName(tag_mart(daily, "daily"))
             .unionByName(tag_mart(advertiser, "advertiser")))
 

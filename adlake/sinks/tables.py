@@ -83,16 +83,27 @@ def overwrite_date(rows: DataFrame, table_path: str, metric_date: dt.date) -> No
     rows.filter(F.col("metric_date") == F.lit(metric_date)).drop("metric_date").write.mode("overwrite").parquet(folder)
 
 
+def _stored_date(spark: SparkSession, table_path: str, metric_date: dt.date) -> DataFrame:
+    folder = os.path.join(table_path, f"metric_date={metric_date.isoformat()}")
+    return spark.read.parquet(folder).withColumn("metric_date", F.lit(metric_date))
+
+
 def rebuild_marts(spark: SparkSession, minute_metrics: DataFrame, metric_date: dt.date,
                   hourly_path: str, daily_path: str, advertiser_path: str) -> None:
-    """Rebuild the hourly, daily and advertiser marts of one date, in that order."""
-    from adlake.operators.marts import build_marts
-    from adlake.operators.versions import for_metric_date
+    """Rebuild the hourly, daily and advertiser marts of one date, in that order.
+
+    Each mart is built from the rows just stored for the grain below, so every
+    level is computed once.
+    """
+    from adlake.operators.marts import advertiser_from_daily, daily_from_hours, hourly_from_minutes
+    from adlake.operators.versions import MINUTE_KEY, for_metric_date, latest_version
     stamp = F.current_timestamp()
-    hourly, daily, advertiser = build_marts(for_metric_date(minute_metrics, metric_date))
-    overwrite_date(hourly.withColumn("updated_at", stamp), hourly_path, metric_date)
-    overwrite_date(daily.withColumn("updated_at", stamp), daily_path, metric_date)
-    overwrite_date(advertiser.withColumn("updated_at", stamp), advertiser_path, metric_date)
+    minutes = latest_version(for_metric_date(minute_metrics, metric_date), MINUTE_KEY)
+    overwrite_date(hourly_from_minutes(minutes).withColumn("updated_at", stamp), hourly_path, metric_date)
+    hourly = _stored_date(spark, hourly_path, metric_date)
+    overwrite_date(daily_from_hours(hourly).withColumn("updated_at", stamp), daily_path, metric_date)
+    daily = _stored_date(spark, daily_path, metric_date)
+    overwrite_date(advertiser_from_daily(daily).withColumn("updated_at", stamp), advertiser_path, metric_date)
 
 
 def backfill_marts(minute_metrics: DataFrame, hourly_path: str, daily_path: str, advertiser_path: str) -> None:
@@ -103,7 +114,7 @@ def backfill_marts(minute_metrics: DataFrame, hourly_path: str, daily_path: str,
     """
     from adlake.operators.marts import build_marts
     stamp = F.current_timestamp()
-    hourly, daily, advertiser = build_marts(minute_metrics)
+    hourly, daily, advertiser = build_marts(minute_metrics, materialize_levels=True)
     for rows, path in ((hourly, hourly_path), (daily, daily_path), (advertiser, advertiser_path)):
         (rows.withColumn("updated_at", stamp).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("metric_date").parquet(path))
