@@ -9,19 +9,22 @@ Everything runs as built-in column expressions.
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from adlake.llm.workers import prepare
+from adlake.llm.workers import prepare, store
 
 SPACE = "[\\x20\\x09-\\x0D]+"
 KEEP_ABOVE = 0.5
+CAPITALS = string.ascii_uppercase + "".join(c for c in map(chr, range(0xC0, 0xDF)) if c.isupper())
 
 # Each rule: name, the measure it reads, and the bounds of its votes.  At or
 # below the first bound it votes good, at or above the second it votes bad,
 # between them it abstains.
 RULES = (
     ("symbols", "n_symbols / n_words", 0.05, 0.3),
+    ("punctuation", "n_punctuation / n_words", 0.25, 0.4),
     ("repeated_words", "n_repeat_words / n_words", 0.2, 0.5),
     ("repeated_lines", "n_dup_lines / n_lines", 0.1, 0.3),
     ("capitals", "n_capitals / word_chars", 0.1, 0.4),
@@ -37,14 +40,19 @@ def measures(text: Column) -> dict[str, Column]:
     all windows of the text and looking at neighbours, in one pass per text.
     """
     text = F.coalesce(text, F.lit(""))
-    only = lambda chars: F.length(F.regexp_replace(text, f"[^{chars}]+", ""))
+
+    def count(characters: str) -> Column:
+        listed = "".join("\\" + c if c in "\\[]^-&" else c for c in characters)
+        return (F.length(text) - F.length(F.regexp_replace(text, f"[{listed}]+", ""))).cast("long")
+
     return {
         "_words": F.array_remove(F.split(text, SPACE), ""),
         "_lines": F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]")),
         "word_chars": F.length(F.regexp_replace(text, SPACE, "")).cast("long"),
-        "n_symbols": only("#*$%&|<>").cast("long"),
-        "n_capitals": only("A-ZÀ-ÖØ-Þ"),
-        "n_exclamations": only("!"),
+        "n_symbols": count("#*$%&|<>"),
+        "n_punctuation": count(string.punctuation),
+        "n_capitals": count(CAPITALS),
+        "n_exclamations": count("!"),
     }
 
 
@@ -81,13 +89,14 @@ def fit_rules(patterns: list[tuple[tuple, int]], rounds: int = 200) -> tuple[flo
     """Share of good documents and, for each rule, the log-odds that each of its votes adds.
 
     ``patterns`` counts the documents of each combination of votes.  Their
-    number is bounded by the rules, not by the corpus.  The start takes the
-    majority vote for right with a probability of 0.8, which fixes the meaning
-    of "good"; every estimate is smoothed by one document.
+    number is bounded by the rules, not by the corpus.  Each rule looks for a
+    fault of its own, so most rules vote good on a text with one fault: the
+    start takes a text with any bad vote for bad with a probability of 0.8.
+    Every estimate is smoothed by one document.
     """
     rules = len(patterns[0][0]) if patterns else len(RULES)
     total = sum(n for _, n in patterns)
-    good = [0.8 if sum(v) > 0 else 0.2 for v, _ in patterns]
+    good = [0.2 if -1 in v else 0.8 for v, _ in patterns]
     prior, table = 0.5, []
     for _ in range(rounds if total else 0):
         weight = sum(g * n for g, (_, n) in zip(good, patterns))
@@ -111,28 +120,32 @@ def fit_rules(patterns: list[tuple[tuple, int]], rounds: int = 200) -> tuple[flo
     return prior, table or [{-1: 0.0, 0: 0.0, 1: 0.0}] * rules
 
 
-def score_quality(docs: DataFrame, keep_above: float = KEEP_ABOVE) -> DataFrame:
-    """Adds the counts, base_failed, quality (posterior probability) and kept to every document.
+def score_quality(docs: DataFrame, carry: tuple = ("doc_id",), keep_above: float = KEEP_ABOVE) -> DataFrame:
+    """The columns ``carry`` of every document with its counts, base_failed, quality and kept.
 
-    ``base_failed`` marks texts under 50 words or with more than half of their
-    words in repeated three-word windows; they are never kept, nor are null and
-    empty texts.  Repeated rows get equal results.
+    ``quality`` is the posterior probability of a good text.  ``base_failed``
+    marks texts under 50 words or with more than half of their words in repeated
+    three-word windows; they are never kept, nor are null and empty texts.
+    Repeated rows get equal results.  The texts are measured once: the rows wait
+    in the shared folder while the rules' accuracies are estimated.
     """
     prepare(docs.sparkSession)
-    votes = [vote(measure, good, bad).alias(name) for name, measure, good, bad in RULES]
-    names = [name for name, *_ in RULES]
-    counts = measured(docs.select("text")).select(*votes).groupBy(*names).count().collect()
-    prior, table = fit_rules([(tuple(r[n] for n in names), r["count"]) for r in counts])
+    counted = measured(docs.select("text", F.struct(*(F.col(f"`{c}`") for c in carry)).alias("_row")))
+    votes = F.struct(*(vote(measure, good, bad).alias(name) for name, measure, good, bad in RULES))
+    rows = store(counted.drop("text").withColumn("votes", votes), "measures")
+    patterns = [(tuple(r["votes"]), r["count"]) for r in rows.groupBy("votes").count().collect()]
+    prior, table = fit_rules(patterns)
     odds = F.lit(math.log(prior / (1 - prior)))
-    for (name, measure, good, bad), weights in zip(RULES, table):
-        said = vote(measure, good, bad)
+    for (name, *_), weights in zip(RULES, table):
+        said = F.col(f"votes.{name}")
         odds = odds + F.when(said == 1, weights[1]).when(said == -1, weights[-1]).otherwise(0.0)
-    out = measured(docs).withColumn("quality", 1 / (1 + F.exp(-odds)))
-    out = out.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
-    return out.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= keep_above))
+    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    quality = 1 / (1 + F.exp(-odds))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return rows.select("_row", *counts, failed.alias("base_failed"), quality.alias("quality"),
+                       (~failed & (quality >= keep_above)).alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame, keep_above: float = KEEP_ABOVE) -> DataFrame:
     """The documents that the rules keep, with their own columns alone."""
-    marked = score_quality(docs.withColumn("_row", F.struct(*(F.col(f"`{c}`") for c in docs.columns))), keep_above)
-    return marked.filter("kept").select("_row.*")
+    return score_quality(docs, tuple(docs.columns), keep_above).filter("kept").select("_row.*")
