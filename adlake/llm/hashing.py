@@ -71,8 +71,8 @@ class Layout:
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._down[start])
 
-    def words(self):
-        """(hash, text index) of every run of letters and digits, in order."""
+    def words(self, places: bool = False):
+        """(hash, text index) of every run of letters and digits, in order; with ``places`` also its start and end."""
         global _is_word
         if _is_word is None:
             _is_word = np.array([chr(i).isalnum() for i in range(0xFFFF)] + [True])
@@ -80,7 +80,8 @@ class Layout:
         inside[1:] = _is_word[np.minimum(self.codes, 0xFFFF)]
         edges = np.flatnonzero(np.diff(inside))
         start, end = edges[0::2], edges[1::2]
-        return self.spans(start, end), np.searchsorted(self.starts, start, side="right") - 1
+        found = self.spans(start, end), np.searchsorted(self.starts, start, side="right") - 1
+        return (*found, start, end) if places else found
 
 
 def word_shingles(words: np.ndarray, owner: np.ndarray, size: int):
