@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC times, adaptive execution (runtime broadcast
@@ -45,11 +49,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder of the session.
+    """The folder for intermediate tables, shared by the driver and all executors.
 
-    Iterative operators cut their lineage with ``DataFrame.checkpoint`` into this
-    shared folder, so lost executors never lose state.  The folder comes from
-    the cluster's ``spark.checkpoint.dir`` setting.
+    It comes from the cluster's ``spark.checkpoint.dir`` setting, so lost
+    executors never lose a finished step.  Only a session that runs in one
+    process may do without the setting; it gets a new temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -57,7 +61,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        configured = tempfile.mkdtemp(prefix="adlake-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -70,8 +76,6 @@ def materialize(df, label: str = "step"):
     nothing), in one job, and the result reads back with column pruning and
     filter pushdown.
     """
-    import uuid
-
     spark = df.sparkSession
     base = checkpoint_dir(spark).rstrip("/")
     path = f"{base}/adlake-{label}-{uuid.uuid4().hex}"
