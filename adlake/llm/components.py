@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from adlake.llm.workers import store
+from adlake.llm.workers import discard, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,7 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = store(links.distinct(), "links")
     before = state(links)
     while True:
-        links = store(contract(contract(links, True), False), "links")
+        last = links
+        links = store(contract(contract(last, True), False), "links")
+        discard(last)
         after = state(links)
         if after == before:
             break

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from adlake.llm.hashing import Layout, mix, numbered, overlap, slices, unit, word_shingles
 from adlake.llm.similar import similar_components
-from adlake.llm.workers import prepare, store
+from adlake.llm.workers import discard, prepare, store
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -123,6 +123,7 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
         return docs.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi")
 
     roots = similar_components(nodes, content, weighted_similarity, threshold)
+    discard(nodes)
     classes = texts.join(roots, "id", "left").select("digest", "copies", F.coalesce("root", "id").alias("component_id"))
     out = rows.select("doc_id", "digest").join(classes, "digest", "left").select(
         "doc_id", F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component_id")), "doc_id").alias("component_id"),

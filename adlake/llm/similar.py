@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from adlake.llm.components import connected_components
-from adlake.llm.workers import complete_groups, store
+from adlake.llm.workers import complete_groups, discard, store
 
 BLOCK = 1000
+SKETCH_MARGIN = 0.1  # two to three standard errors of a sketch of 70 to 130 coordinates
 
 
 def bucket_members(nodes: DataFrame, bands: str = "bands") -> DataFrame:
@@ -60,12 +61,13 @@ def bucket_members(nodes: DataFrame, bands: str = "bands") -> DataFrame:
     return found.filter("leader != id").union(across)
 
 
-def unresolved_pairs(members: DataFrame, roots: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+def unresolved_pairs(members: DataFrame, roots: DataFrame, sketches: DataFrame, least: float, best: bool) -> DataFrame:
     """Pairs of one bucket that still lie in different components and whose sketches agree.
 
     A bucket larger than ``BLOCK`` rows is compared block by block, so no task
     gathers it whole; only pairs whose share of equal sketch bytes reaches
-    ``least`` leave the task.
+    ``least`` leave the task, and with ``best`` only the most alike one for each
+    row and component.
     """
     rows = members.select("bucket", "id").union(members.select("bucket", "leader")).distinct()
     rows = rows.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
@@ -90,7 +92,13 @@ def unresolved_pairs(members: DataFrame, roots: DataFrame, sketches: DataFrame,
                     other = slice(x + 1, e)
                     ok = (root[other] != root[x]) & (inner[x] | (block[other] != block[x]))
                     at = np.flatnonzero(ok) + x + 1
-                    at = at[(marks[at] == marks[x]).mean(axis=1) >= least] if len(at) else at
+                    if len(at):
+                        alike = np.count_nonzero(marks[at] == marks[x], axis=1) / marks.shape[1]
+                        if best:
+                            order = np.argsort(-alike, kind="stable")
+                            order = order[np.unique(root[at[order]], return_index=True)[1]]
+                            at, alike = at[order], alike[order]
+                        at = at[alike >= least]
                     left.append(np.full(len(at), ids[x]))
                     right.append(ids[at])
             if left:
@@ -118,18 +126,26 @@ def similar_components(nodes: DataFrame, content, similarity, threshold: float)
     """(id, root) for every id linked to another one by an exact similarity of ``threshold`` or more.
 
     ``nodes`` has id, bands and sketch; ``content(ids)`` returns (id, text) of a
-    table of ids and is asked once, for the members of shared buckets.  They are first verified against the bucket's leader, a number of pairs
-    linear in the input.  Only buckets that still span several components are
-    then compared pair by pair, so no link that would join two components is
-    missed.
+    table of ids and is asked once, for the members of shared buckets.  They are
+    first verified against the bucket's leader, a number of pairs linear in the
+    input.  Only buckets that still span several components are
+    then compared row by row: first the most alike pairs, then all that are left,
+    as far as the sketches agree to within ``SKETCH_MARGIN`` of the threshold.
     """
-    members = store(bucket_members(nodes), "members")
+    found = bucket_members(nodes)
+    members = store(found, "members")
+    discard(found)
     texts = store(content(members.select("id").union(members.select("leader")).distinct()).select("id", "text"), "content")
     pairs = members.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = store(verified(pairs, texts, similarity, threshold), "links")
     roots = store(connected_components(links), "roots")
-    rest = unresolved_pairs(members, roots, nodes.select("id", "sketch"), threshold - 0.2)
-    more = store(verified(store(rest, "pairs"), texts, similarity, threshold), "links")
-    if more.isEmpty():
-        return roots
-    return store(connected_components(links.union(more)), "roots")
+    for best in (True, False):  # the likeliest links first, as each one settles many pairs
+        rest = store(unresolved_pairs(members, roots, nodes.select("id", "sketch"), threshold - SKETCH_MARGIN, best), "pairs")
+        more = store(verified(rest, texts, similarity, threshold), "links")
+        if not more.isEmpty():
+            merged = store(connected_components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more)), "roots")
+            discard(roots)
+            roots = merged
+        discard(rest, more)
+    discard(members, texts, links)
+    return roots

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from adlake.session import configure, materialize, spread
 
 
+_stored: dict[str, str] = {}  # folder of each intermediate table, and what it holds
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the session settings and ship this package to the Python workers.
 
@@ -45,12 +48,23 @@ def store(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     out = materialize(df, label)
+    _stored.update({os.path.dirname(f): label for f in out.inputFiles()})
     del df
     gc.collect()
     spark.sparkContext._jvm.System.gc()
     return out
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``store`` wrote in this process and that no later result reads."""
+    for table in tables:
+        session = table.sparkSession
+        for folder in {os.path.dirname(f) for f in table.inputFiles()} & _stored.keys():
+            path = session._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(session._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            del _stored[folder]
+
+
 def complete_groups(batches, key: str):
     """Split sorted record batches into runs of equal ``key`` that never end inside a group.
 
