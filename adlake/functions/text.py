@@ -7,7 +7,7 @@ from pyspark.sql import Column, functions as F
 # Java's notion of white space: space, tab, LF, VT, FF, CR, U+001C-U+001F and the
 # Unicode space, line and paragraph separators except the no-break spaces
 # U+00A0, U+2007 and U+202F.  A text made only of these is blank.
-_BLANK_PATTERN = r"^\p{javaWhitespace}*$"
+_BLANK_PATTERN = r"^\p{javaWhitespace}*\z"
 
 # Unicode white space as stripped from log lines: the Java white space above
 # plus NEL (U+0085) and the no-break spaces.  The byte order mark is not white

@@ -26,8 +26,8 @@ from adlake.functions import variant as V
 from adlake.functions.text import is_blank
 from adlake.schemas import EVENT_FIELDS, MONEY, MONEY_FIELDS, TEXT_FIELDS, TIME_FIELDS
 
-# Epoch seconds beyond this magnitude (about year 5000) do not decode.
-_MAX_EPOCH_SECONDS = 10 ** 11
+# The largest number of seconds that a timestamp, 64-bit microseconds, can hold.
+_MAX_EPOCH_SECONDS = (2 ** 63 - 1) // 10 ** 6
 
 DECODED_COLUMNS = ("decode_status",) + EVENT_FIELDS
 
@@ -180,7 +180,7 @@ def _build_decode_steps(payload_col: str) -> list[dict[str, Column]]:
     fa_values, fa_neg, fa_ok = _fast_fields()
     use_exact = F.col("_exact")
     # The JSON literal null (after leading white space) is a null record.
-    is_null_record = F.col("_head") == F.lit("null")
+    is_null_record = (F.col("_head") == F.lit("null")) & ~payload.rlike(r"^\s*null[\p{Alnum}_]")
     ok = F.when(use_exact, ex_ok).otherwise(starts_object & fa_ok)
     status = (F.when(is_null_record, F.lit("null"))
               .when(F.coalesce(ok, F.lit(False)), F.lit("ok"))

@@ -15,12 +15,10 @@ previous one, the accepted messages of a key form a chain:
 
 So most keys need one grouped aggregate: their first arrival wins and all
 other copies are duplicates.  Keys with a message at least ``ttl`` past the
-first accepted clock have candidates; when a key has at most ``FOLD_LIMIT``
-of them, one sorted fold over its candidates settles the chain in a single
-grouped aggregate.  Keys with more candidates take exact rounds instead, each
-an aggregate over the shrinking set of remaining candidates.  Every step is a partial/final hash
-aggregate or a key join (split by adaptive skew handling), so a key holding a
-large share of all rows is never collected into one task.
+first accepted clock take further rounds, each an aggregate over the shrinking
+set of remaining candidates.  Every step is a partial and final aggregate or a
+key join (split by adaptive skew handling), so a key holding a large share of
+all rows is never collected into one task.
 """
 
 from __future__ import annotations
@@ -31,12 +29,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from adlake.session import checkpoint_dir, materialize
 
-# Upper bound on chain rounds; each round is one aggregate over the remaining
-# candidates, and a key needs one round per accepted repeat beyond the first.
-MAX_ROUNDS = 10_000
-# Keys with at most this many candidates settle in one fold (a bounded list per key).
-FOLD_LIMIT = 10_000
-
 
 def first_within_ttl(df: DataFrame, key_col: str, order_cols: Sequence[str], clock_col: str,
                      ttl_seconds: int, id_cols: Sequence[str], seeds: DataFrame | None = None,
@@ -75,32 +67,15 @@ def first_within_ttl(df: DataFrame, key_col: str, order_cols: Sequence[str], clo
     checkpoint_dir(df.sparkSession)
     cands = (msgs.join(complex_keys, "_k")
              .filter(F.col("_clock") >= F.col("_t") + ttl_us))
-    sizes = cands.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"), F.first("_t").alias("_t"))
-    sizes = materialize(sizes, "ttl-keys")
-    small = sizes.filter(F.col("_n") <= F.lit(FOLD_LIMIT)).select("_k", "_t")
-    folded = (cands.drop("_t").join(small, "_k")
-              .groupBy("_k", "_t").agg(F.sort_array(F.collect_list(F.struct("_ord", "_clock", "_id"))).alias("_c")))
-    init = F.struct(F.col("_t").alias("t"), F.array().cast(
-        f"array<{msgs.schema['_id'].dataType.simpleString()}>").alias("ids"))
-    step = F.aggregate("_c", init, lambda acc, x: F.when(
-        x["_clock"] >= acc["t"] + ttl_us,
-        F.struct(x["_clock"].alias("t"), F.array_append(acc["ids"], x["_id"]).alias("ids"))).otherwise(acc))
-    extra.append(folded.select(F.explode(step["ids"]).alias("_id")))
-
-    big = sizes.filter(F.col("_n") > F.lit(FOLD_LIMIT)).select("_k", "_t")
-    if not big.isEmpty():
-        cands = materialize(cands.drop("_t").join(big, "_k").drop("_t"), "ttl-candidates")
-        rounds = 0
-        while not cands.isEmpty():
-            rounds += 1
-            if rounds > MAX_ROUNDS:
-                raise RuntimeError("time-to-live chain longer than MAX_ROUNDS")
-            nxt = materialize(cands.groupBy("_k").agg(F.min(F.struct("_ord", "_clock", "_id")).alias("_f"))
-                              .select("_k", F.col("_f._id").alias("_id"), F.col("_f._clock").alias("_t")),
-                              "ttl-accepted")
-            extra.append(nxt.select("_id"))
-            cands = materialize(cands.join(nxt.select("_k", "_t"), "_k")
-                                .filter(F.col("_clock") >= F.col("_t") + ttl_us).drop("_t"), "ttl-candidates")
+    # accepted clocks lie at least one time-to-live apart, so the time span bounds the rounds
+    cands = materialize(cands.drop("_t"), "ttl-candidates")
+    while not cands.isEmpty():
+        nxt = materialize(cands.groupBy("_k").agg(F.min(F.struct("_ord", "_clock", "_id")).alias("_f"))
+                          .select("_k", F.col("_f._id").alias("_id"), F.col("_f._clock").alias("_t")),
+                          "ttl-accepted")
+        extra.append(nxt.select("_id"))
+        cands = materialize(cands.join(nxt.select("_k", "_t"), "_k")
+                            .filter(F.col("_clock") >= F.col("_t") + ttl_us).drop("_t"), "ttl-candidates")
 
     keyed = df.join(first.select(F.col("_k").alias(key_col), "_first_id"), key_col, "left")
     accepted = F.coalesce(F.struct(*ids) == F.col("_first_id"), F.lit(False))

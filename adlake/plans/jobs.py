@@ -23,7 +23,7 @@ from adlake.operators.encode import encode_events
 from adlake.operators.metrics import campaign_metrics_minutely
 from adlake.operators.screening import (bad_records, collector_rows, ingest_summary, new_run_id, read_landing,
                                         screen_lines, to_bronze)
-from adlake.sinks.tables import append_batch, backfill_marts, write_bad_records, write_bronze, write_minutely
+from adlake.sinks.tables import append_batch, backfill_marts, read_if_exists, write_bad_records, write_bronze, write_minutely
 from adlake.streaming import cleaning_stream
 
 
@@ -61,14 +61,28 @@ def run_collector(spark: SparkSession, lines: DataFrame, out_dir: str, run_id: s
     return CollectorResult(rows, summary, run_id)
 
 
-def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, batch_id: int = 0) -> DataFrame:
+def _claim_batch(spark: SparkSession, raw: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Record which messages a batch id stands for; refuse an id used for others."""
+    path = os.path.join(out_dir, "batches", f"batch_id={int(batch_id)}")
+    count, total = raw.agg(F.count("*"), F.sum(F.xxhash64("kafka_partition", "kafka_offset").cast("decimal(38,0)"))).first()
+    mark = f"{count}:{total}"
+    known = read_if_exists(spark, path)
+    if known is None:
+        spark.createDataFrame([(mark,)], "messages string").write.parquet(path)
+    elif known.first()["messages"] != mark:
+        raise ValueError(f"batch {batch_id} was already used for other messages")
+
+
+def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
     """Clean raw messages and write every routed table, seeded from earlier batches.
 
     Writes the routes, ``silver_invalid_events``, ``silver_late_events``,
     ``silver_duplicate_events``, ``silver_ad_events`` (insert unless present,
     refused when a clean-table rule breaks) and the clean topic; returns the
-    route table.
+    route table.  Rerunning a batch id with the same messages replaces its rows;
+    other messages need another id.
     """
+    _claim_batch(spark, raw, out_dir, batch_id)
     cleaning_stream.process_batch(spark, raw, batch_id, out_dir)
     clean = spark.read.parquet(os.path.join(out_dir, "silver_ad_events")).filter(F.col("batch_id") == F.lit(batch_id))
     append_batch(encode_events(clean), os.path.join(out_dir, "clean_topic"), batch_id)
@@ -76,12 +90,17 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, batch_id: in
     return routes.filter(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
 
 
-def run_raw_to_marts(spark: SparkSession, raw: DataFrame, out_dir: str, batch_id: int = 0,
+def run_raw_to_marts(spark: SparkSession, raw: DataFrame, out_dir: str, batch_id: int,
                      updated_at: dt.datetime | None = None) -> DataFrame:
-    """Clean, append minute versions, then rebuild all three marts for every date."""
+    """Clean, append minute versions, then rebuild all three marts for every date.
+
+    Each minute that the batch touches is computed again from all messages
+    routed clean so far, so the newest version of a minute is always complete.
+    """
     run_cleaning(spark, raw, out_dir, batch_id)
-    clean = spark.read.parquet(os.path.join(out_dir, "silver_ad_events")).filter(F.col("batch_id") == F.lit(batch_id))
-    minutes = campaign_metrics_minutely(clean)
+    clean = spark.read.parquet(os.path.join(out_dir, "routed_clean")).withColumn("minute", F.date_trunc("minute", "event_time"))
+    touched = clean.filter(F.col("batch_id") == F.lit(batch_id)).select("minute").distinct()
+    minutes = campaign_metrics_minutely(clean.join(touched, "minute", "left_semi"))
     minute_path = os.path.join(out_dir, "gold_campaign_metrics_minutely")
     write_minutely(minutes, minute_path, updated_at)
     stored = spark.read.parquet(minute_path)

@@ -15,9 +15,8 @@ METRICS_TOPIC = "ad-campaign-metrics"
 
 
 def kafka_source_options(servers: str, topic: str, starting: str = "earliest") -> dict[str, str]:
-    """Options to read a topic from its earliest position."""
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting,
-            "failOnDataLoss": "false"}
+    """Options to read a topic from its earliest position; messages the broker no longer holds fail the query."""
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting}
 
 
 def kafka_sink_options(servers: str, topic: str) -> dict[str, str]:

@@ -21,6 +21,8 @@ from adlake.plans.cleaning_run import clean_messages
 from adlake.sinks.tables import append_batch, write_clean
 from adlake.streaming.state import earlier, write_delta
 
+# What the minute metrics read of every message routed clean.
+METRIC_INPUT = ("event_time", "campaign_id", "advertiser_id", "event_type", "cost", "revenue")
 RAW_SCHEMA = ("kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp, kafka_key string, "
               "raw_payload string")
 
@@ -50,6 +52,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
     write_delta(accepted1.select(F.col("event_id").alias("key"), F.col("ingestion_time").alias("clock")),
                 os.path.join(out_dir, "_state", "event_keys"), batch_id)
     clean = routes.filter(F.col("route") == F.lit("clean"))
+    append_batch(clean.select(*METRIC_INPUT), os.path.join(out_dir, "routed_clean"), batch_id)
     write_delta(clean.select(conversion_key(F.col("event_type"), F.col("conversion_id"), F.col("event_id")).alias("key"),
                              F.col("ingestion_time").alias("clock")),
                 os.path.join(out_dir, "_state", "conversion_keys"), batch_id)

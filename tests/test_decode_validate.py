@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from adlake.operators.decode import decode_events
 from adlake.operators.validate import validate_events
@@ -111,3 +112,12 @@ def test_raw_table_matches_sequential_rules(spark, data_dir):
         g = got[(r["kafka_partition"], r["kafka_offset"])]
         assert g["decode_status"] == status
         assert list(g["validation_errors"]) == bf_validate(status, ev, neg)
+
+
+def test_whole_token_large_epoch_and_blank_line_break(spark):
+    rows = decode_events(raw_frame(spark, ["null", "nullable junk", payload(event_time=1772000000000)])) \
+        .orderBy("kafka_offset").select("decode_status").collect()
+    assert [r["decode_status"] for r in rows] == ["null", "failed", "ok"]
+    from adlake.functions.text import is_blank
+    texts = spark.createDataFrame([("\u0085",), (" \n",)], "t string").select(is_blank(F.col("t"))).collect()
+    assert [r[0] for r in texts] == [False, True]

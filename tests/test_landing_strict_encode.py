@@ -18,18 +18,17 @@ from helpers import ABSENT, payload, raw_frame
 LINES = "source_file string, line_number int, raw_line string"
 
 
-def test_collector_three_lines(spark):
-    rows = [("a.jsonl", 1, json.dumps({"user_id": "user-001", "event_id": "e1"})),
-            ("a.jsonl", 2, "{bad-json"), ("a.jsonl", 3, json.dumps({"event_id": "e2"}))]
-    lines = spark.createDataFrame(rows, LINES)
-    screened = screen_lines(read_landing(lines))
-    got = {r["line_number"]: r for r in collector_rows(screened).collect()}
-    assert [got[i]["status"] for i in (1, 2, 3)] == ["accepted", "bad", "bad"]
-    assert got[1]["kafka_key"] == "user-001" and got[3]["error"] == "user_id is required for Kafka message key"
-    summary = ingest_summary(lines, "run-x", bronze=False).first()
-    assert (summary["processed_files"], summary["sent_records"], summary["bad_records"], summary["bronze_records"]) == (1, 1, 2, 0)
-    dry = ingest_summary(lines, "run-x", dry_run=True).first()
-    assert (dry["archived_files"], dry["sent_records"], dry["bronze_records"]) == (0, 1, 0)
+def test_each_line_is_published_or_reported(spark):
+    good = [("north.jsonl", n, json.dumps({"user_id": f"reader-{n}"})) for n in (1, 2, 5)]
+    faulty = [("north.jsonl", 3, '["reader-3"]'), ("south.jsonl", 1, '{"user_id": ""}'), ("south.jsonl", 2, "}")]
+    lines = spark.createDataFrame(good + faulty + [("south.jsonl", 3, "  ")], LINES)
+    got = {(r["source_file"], r["line_number"]): r for r in collector_rows(screen_lines(read_landing(lines))).collect()}
+    assert {k for k, r in got.items() if r["status"] == "accepted"} == {(f, n) for f, n, _ in good}
+    assert {k for k, r in got.items() if r["status"] == "bad"} == {(f, n) for f, n, _ in faulty}
+    assert got["north.jsonl", 5]["kafka_key"] == "reader-5"
+    counts = ("processed_files", "sent_records", "bad_records", "bronze_records")
+    assert [ingest_summary(lines, "night").first()[c] for c in counts] == [2, 3, 3, 3]
+    assert [ingest_summary(lines, "night", dry_run=True).first()[c] for c in ("archived_files", "bronze_records")] == [0, 0]
 
 
 def test_empty_folder_counts_zero(spark):
@@ -39,14 +38,14 @@ def test_empty_folder_counts_zero(spark):
 
 
 def test_bronze_lineage_and_schema_evolution(spark, scratch):
-    rows = [("f.jsonl", 1, json.dumps({"event_id": "e1", "event_time": "2026-05-19T17:00:00+09:00",
-                                       "ingestion_time": "2026-05-19T08:00:03", "user_id": "user-001"})),
-            ("f.jsonl", 2, json.dumps({"event_id": "e2", "event_time": "", "ingestion_time": "x", "user_id": "user-002"}))]
-    bronze = to_bronze(screen_lines(read_landing(spark.createDataFrame(rows, LINES))), "test-run-001")
+    rows = [("f.jsonl", 1, json.dumps({"event_id": "e1", "event_time": "2026-04-11T17:00:00+09:00",
+                                       "ingestion_time": "2026-04-11T08:00:03", "user_id": "reader-8"})),
+            ("f.jsonl", 2, json.dumps({"event_id": "e2", "event_time": "", "ingestion_time": "x", "user_id": "reader-9"}))]
+    bronze = to_bronze(screen_lines(read_landing(spark.createDataFrame(rows, LINES))), "evening")
     got = {r["source_line_number"]: r for r in bronze.collect()}
-    assert got[1]["kafka_key"] == "user-001" and got[2]["kafka_key"] == "user-002"
-    assert got[1]["event_time"] == dt.datetime(2026, 5, 19, 8, 0, 0)
-    assert got[1]["ingestion_time"] == dt.datetime(2026, 5, 19, 8, 0, 3)
+    assert got[1]["kafka_key"] == "reader-8" and got[2]["kafka_key"] == "reader-9"
+    assert got[1]["event_time"] == dt.datetime(2026, 4, 11, 8, 0, 0)
+    assert got[1]["ingestion_time"] == dt.datetime(2026, 4, 11, 8, 0, 3)
     assert got[2]["event_time"] is None and got[2]["ingestion_time"] is None
     path = os.path.join(scratch, "bronze")
     # An older Bronze layout without the lineage columns.
@@ -56,7 +55,7 @@ def test_bronze_lineage_and_schema_evolution(spark, scratch):
     assert written.count() == 2
     write_bronze(spark, bronze, path)
     table = read_bronze(spark, path)
-    assert table.filter(F.col("collector_run_id") == "test-run-001").count() == 2
+    assert table.filter(F.col("collector_run_id") == "evening").count() == 2
     assert table.filter(F.col("event_id") == "old").first()["source_line_number"] is None
 
 
@@ -94,46 +93,28 @@ def test_whole_files_keep_blank_line_numbers(spark):
     assert sorted(r["line_number"] for r in lines.collect()) == [1, 4]
 
 
-STRICT = [
-    payload(),
-    payload(cost="1.25", revenue="3.50"),
-    payload(event_id=None),
-    payload(user_id=""),
-    payload(event_type="view"),
-    payload(cost="-0.01"),
-    payload(revenue="not-a-number"),
-    payload(cost="NaN"),
-    payload(event_type="conversion"),
-    payload(event_type="conversion", conversion_id="c1", conversion_value="10", attributed_click_id="k"),
-    payload(event_time="not-a-datetime"),
-    payload(cost=ABSENT),
-    payload(event_id=" "),
-    payload(event_time="2026-05-19T08:00:00"),
-    payload(ingestion_time=1772438330),
-]
-
-
 def test_strict_messages(spark):
-    df = validate_payloads(raw_frame(spark, STRICT))
-    got = {r["kafka_offset"]: list(r["errors"]) for r in df.collect()}
-    assert got[0] == [] and got[1] == [] and got[9] == [] and got[12] == [] and got[13] == []
-    assert got[2] == ["event_id is required"]
-    assert got[3] == ["user_id is required"]
-    assert got[4] == ["event_type must be one of: impression, click, conversion"]
-    assert got[5] == ["cost must be greater than or equal to 0"]
-    assert got[6] == ["revenue must be numeric"]
-    assert got[7] == ["cost must be finite"]
-    assert got[8] == ["conversion_id is required for conversion events"]
-    assert got[10] == ["event_time must be a valid ISO-8601 datetime"]
-    assert got[11] == ["cost is required"]
-    assert got[14] == ["ingestion_time must be a valid ISO-8601 datetime"]
+    cases = {  # one fault each, and what is said about it
+        "session kept": (payload(session_id=" "), []),
+        "paid conversion": (payload(event_type="conversion", conversion_id="order-4", conversion_value="80"), []),
+        "no advertiser": (payload(advertiser_id=ABSENT), ["advertiser_id is required"]),
+        "unknown type": (payload(event_type="install"), ["event_type must be one of: impression, click, conversion"]),
+        "negative revenue": (payload(revenue="-3"), ["revenue must be greater than or equal to 0"]),
+        "endless cost": (payload(cost="Infinity"), ["cost must be finite"]),
+        "words for cost": (payload(cost="free"), ["cost must be numeric"]),
+        "no revenue": (payload(revenue=ABSENT), ["revenue is required"]),
+        "nameless conversion": (payload(event_type="conversion"), ["conversion_id is required for conversion events"]),
+        "number for a time": (payload(event_time=1775894400), ["event_time must be a valid ISO-8601 datetime"]),
+    }
+    checked = validate_payloads(raw_frame(spark, [text for text, _ in cases.values()])).orderBy("kafka_offset").collect()
+    assert {name: list(row["errors"]) for name, row in zip(cases, checked)} == {name: said for name, (_, said) in cases.items()}
 
 
 def test_normalize_types_valid_and_fails_on_rejected(spark):
-    checked = validate_payloads(raw_frame(spark, STRICT[:2] + [payload(session_id="")]))
+    checked = validate_payloads(raw_frame(spark, [payload(), payload(cost="1.25"), payload(session_id="")]))
     rows = normalize_events(checked.filter("is_valid")).orderBy("kafka_offset").collect()
     assert str(rows[1]["cost"]) == "1.250000" and rows[2]["session_id"] is None
-    assert rows[0]["event_time"] == dt.datetime(2026, 5, 19, 8, 0, 0)
+    assert rows[0]["event_time"] == dt.datetime(2026, 4, 11, 8, 0, 0)
     bad = validate_payloads(raw_frame(spark, [payload(event_id=None, user_id=None)]))
     with pytest.raises(Exception, match="event_id is required; user_id is required"):
         normalize_events(bad).collect()

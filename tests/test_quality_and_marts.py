@@ -10,6 +10,7 @@ from adlake.operators.metrics import campaign_metrics_minutely
 from adlake.operators.versions import MINUTE_KEY, for_metric_date, latest_version
 from adlake.plans import queries as J
 from adlake.sinks.tables import overwrite_date, rebuild_marts, write_minutely
+from helpers import payload, raw_frame
 
 
 def _checks(df):
@@ -140,10 +141,23 @@ def test_end_to_end_jobs_write_every_table(spark, data_dir, scratch):
     assert s["sent_records"] == dry.summary.first()["sent_records"] == s["bronze_records"]
     raw = spark.read.parquet(f"{folder}/raw_events.parquet")
     out = os.path.join(scratch, "lake")
-    stored = run_raw_to_marts(spark, raw, out)
+    stored = run_raw_to_marts(spark, raw, out, batch_id=1)
     for table in ("silver_ad_events", "silver_invalid_events", "silver_late_events", "silver_duplicate_events",
                   "clean_topic", "gold_campaign_metrics_hourly", "gold_campaign_metrics_daily",
                   "gold_advertiser_mart_daily"):
         assert os.path.isdir(os.path.join(out, table)), table
     hourly = spark.read.parquet(os.path.join(out, "gold_campaign_metrics_hourly"))
     assert hourly.agg(F.sum("impressions")).first()[0] == stored.agg(F.sum("impressions")).first()[0]
+
+
+def test_two_batches_of_one_minute_add_up(spark, scratch):
+    from adlake.plans.jobs import run_raw_to_marts
+    first = raw_frame(spark, [payload(event_id=f"first-{i}") for i in range(5)])
+    second = raw_frame(spark, [payload(event_id=f"second-{i}") for i in range(3)], partition=1)
+    run_raw_to_marts(spark, first, scratch, batch_id=1)
+    run_raw_to_marts(spark, second, scratch, batch_id=2)
+    assert spark.read.parquet(f"{scratch}/silver_ad_events").count() == 8
+    hourly = spark.read.parquet(f"{scratch}/gold_campaign_metrics_hourly")
+    assert hourly.agg(F.sum("impressions")).first()[0] == 8
+    with pytest.raises(ValueError, match="other messages"):
+        run_raw_to_marts(spark, second, scratch, batch_id=1)
