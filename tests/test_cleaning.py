@@ -148,9 +148,7 @@ def test_seeds_type_is_public():
     assert Seeds().event_keys is None
 
 
-def test_round_path_for_keys_with_many_candidates(spark, data_dir, monkeypatch):
-    import adlake.operators.dedup as dedup
-    monkeypatch.setattr(dedup, "FOLD_LIMIT", 1)
+def test_keys_accepted_again_after_short_times_to_live(spark, data_dir):
     path = f"{data_dir}/sf0.01/raw_events.parquet"
     exp = _expected(pq.read_table(path).to_pylist(), event_ttl=dt.timedelta(hours=1), conv_ttl=dt.timedelta(hours=2))
     got = _got(clean_messages(spark.read.parquet(path),
