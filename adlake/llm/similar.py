@@ -66,8 +66,8 @@ def unresolved_pairs(members: DataFrame, roots: DataFrame, sketches: DataFrame,
 
     A bucket larger than ``BLOCK`` rows is compared block by block, so no task
     gathers it whole; only pairs whose share of equal sketch bytes reaches
-    ``least`` leave the task, and with ``best`` only the most alike one for each
-    row and component.
+    ``least`` leave the task.  With ``best`` each row is paired only with the row
+    most like it, so there are never more pairs than rows.
     """
     rows = members.select("bucket", "id").union(members.select("bucket", "leader")).distinct()
     rows = rows.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
@@ -86,26 +86,39 @@ def unresolved_pairs(members: DataFrame, roots: DataFrame, sketches: DataFrame,
             inner = table["inner"].to_numpy()
             marks = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
             ends = np.flatnonzero(np.diff(cell)) + 1
-            left, right = [], []
+            left, right, share = [], [], []
             for s, e in zip(np.concatenate([[0], ends]), np.concatenate([ends, [len(cell)]])):
+                top, mate = np.zeros(e - s), np.full(e - s, -1)
                 for x in range(s, e - 1):
                     other = slice(x + 1, e)
                     ok = (root[other] != root[x]) & (inner[x] | (block[other] != block[x]))
                     at = np.flatnonzero(ok) + x + 1
                     if len(at):
                         alike = np.count_nonzero(marks[at] == marks[x], axis=1) / marks.shape[1]
-                        if best:
-                            order = np.argsort(-alike, kind="stable")
-                            order = order[np.unique(root[at[order]], return_index=True)[1]]
-                            at, alike = at[order], alike[order]
-                        at = at[alike >= least]
-                    left.append(np.full(len(at), ids[x]))
-                    right.append(ids[at])
+                        at, alike = at[alike >= least], alike[alike >= least]
+                    if not len(at):
+                        continue
+                    if best:
+                        first = np.argmax(alike)
+                        if alike[first] > top[x - s]:
+                            top[x - s], mate[x - s] = alike[first], at[first]
+                        better = alike > top[at - s]
+                        top[at[better] - s], mate[at[better] - s] = alike[better], x
+                    else:
+                        left.append(np.full(len(at), ids[x]))
+                        right.append(ids[at])
+                        share.append(alike)
+                paired = np.flatnonzero(mate >= 0)
+                left.append(ids[s:e][paired])
+                right.append(ids[mate[paired]])
+                share.append(top[paired])
             if left:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))],
-                                                 ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (left, right, share)],
+                                                 ["a", "b", "alike"])
 
-    found = rows.repartition(n, "cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long")
+    found = rows.repartition(n, "cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long, alike double")
+    if best:
+        found = found.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -139,13 +152,17 @@ def similar_components(nodes: DataFrame, content, similarity, threshold: float)
     pairs = members.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = store(verified(pairs, texts, similarity, threshold), "links")
     roots = store(connected_components(links), "roots")
-    for best in (True, False):  # the likeliest links first, as each one settles many pairs
+    best, open_pairs = True, True
+    while open_pairs:
         rest = store(unresolved_pairs(members, roots, nodes.select("id", "sketch"), threshold - SKETCH_MARGIN, best), "pairs")
         more = store(verified(rest, texts, similarity, threshold), "links")
-        if not more.isEmpty():
+        linked = not more.isEmpty()
+        open_pairs = best and not rest.isEmpty()
+        if linked:
             merged = store(connected_components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more)), "roots")
             discard(roots)
             roots = merged
+        best = linked
         discard(rest, more)
     discard(members, texts, links)
     return roots
