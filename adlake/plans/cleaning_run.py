@@ -10,7 +10,7 @@ from adlake import schemas as S
 from adlake.operators.cleaning import CleaningConfig, Seeds, route_events
 from adlake.operators.decode import decode_events
 from adlake.operators.validate import validate_events
-from adlake.session import spread
+from adlake.session import materialize, spread
 
 ROUTE_OUTPUT = ("event_id", "route", "validation_errors", "watermark_time", "duplicate_key_type",
                 "duplicate_key_value")
@@ -30,6 +30,7 @@ class CleaningRun:
     validated: DataFrame
     routes: DataFrame
     config: CleaningConfig = field(default_factory=CleaningConfig)
+    whole: DataFrame | None = None  # stored messages with payload and route, once ``settle`` ran
 
     @property
     def ids(self) -> list[str]:
@@ -39,20 +40,26 @@ class CleaningRun:
         """One row per message: ids, event id, route and its reason columns."""
         return self.routes.select(*self.ids, *ROUTE_OUTPUT)
 
-    def wide(self, route: str) -> DataFrame:
-        """Messages of one route with every decoded field and the raw payload.
+    def settle(self) -> CleaningRun:
+        """Store all messages with their routes, for callers that write several tables from them."""
+        self.whole = materialize(self._joined(), "routed")
+        return self
 
-        The narrow routes are joined back to the wide decoded rows by message
-        id; only this join moves the payloads.
-        """
-        info = self.routes.filter(F.col("route") == F.lit(route)).select(
-            *self.ids, "watermark_time", "duplicate_key_type", "duplicate_key_value",
+    def wide(self, route: str) -> DataFrame:
+        """Messages of one route with every decoded field and the raw payload."""
+        rows = self._joined() if self.whole is None else self.whole
+        return rows.filter(F.col("route") == F.lit(route)).drop("route")
+
+    def _joined(self) -> DataFrame:
+        """The narrow routes joined back to the decoded rows by message id; only this join moves the payloads."""
+        info = self.routes.select(
+            *self.ids, "route", "watermark_time", "duplicate_key_type", "duplicate_key_value",
             F.col("validation_errors").alias("_errors"))
         order_only = [c for c in self.config.order_cols if c not in self.ids]
         wide = self.validated.drop("validation_errors").dropDuplicates(self.ids)
         return (wide.join(info, self.ids)
                 .withColumnRenamed("_errors", "validation_errors")
-                .select(*self.ids, *order_only, *S.EVENT_FIELDS, "raw_payload", "watermark_time",
+                .select(*self.ids, *order_only, *S.EVENT_FIELDS, "raw_payload", "route", "watermark_time",
                         "duplicate_key_type", "duplicate_key_value", "validation_errors"))
 
     def invalid_rows(self) -> DataFrame:
@@ -83,13 +90,23 @@ def decode_and_validate(raw: DataFrame, payload_col: str = "raw_payload") -> Dat
     return validate_events(decode_events(raw, payload_col))
 
 
-def distinct_messages(raw: DataFrame, id_cols=S.RAW_ID) -> DataFrame:
-    """Messages read twice (same id) count once."""
-    return raw.dropDuplicates(list(id_cols))
-
-
 def clean_messages(raw: DataFrame, config: CleaningConfig = CleaningConfig(),
-                   seeds: Seeds | None = None, payload_col: str = "raw_payload") -> CleaningRun:
-    """Decode, validate and route raw messages."""
+                   seeds: Seeds | None = None, payload_col: str = "raw_payload", stored: bool = False) -> CleaningRun:
+    """Decode, validate and route raw messages.
+
+    With ``stored`` the decoded messages are written once and read back, so a
+    run that also writes whole rows decodes every payload a single time.
+    """
     validated = decode_and_validate(spread(raw, list(config.id_cols)), payload_col)
-    return CleaningRun(validated, route_events(validated, config, seeds), config)
+    return route_validated(validated, config, seeds, stored)
+
+
+def route_validated(validated: DataFrame, config: CleaningConfig = CleaningConfig(),
+                    seeds: Seeds | None = None, stored: bool = False) -> CleaningRun:
+    """Route messages that are already decoded and validated."""
+    if stored:
+        keys = dict.fromkeys([*config.id_cols, *config.order_cols])
+        validated = materialize(validated.select(*keys, *S.EVENT_FIELDS, "raw_payload", "is_valid", "validation_errors"),
+                                "decoded")
+    run = CleaningRun(validated, route_events(validated, config, seeds), config)
+    return run.settle() if stored else run

@@ -19,11 +19,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adlake.operators.encode import encode_events
 from adlake.operators.metrics import campaign_metrics_minutely
 from adlake.operators.screening import (bad_records, collector_rows, ingest_summary, new_run_id, read_landing,
                                         screen_lines, to_bronze)
-from adlake.sinks.tables import append_batch, backfill_marts, read_if_exists, write_bad_records, write_bronze, write_minutely
+from adlake.sinks.tables import backfill_marts, read_if_exists, write_bad_records, write_bronze, write_minutely
 from adlake.streaming import cleaning_stream
 
 
@@ -55,7 +54,7 @@ def run_collector(spark: SparkSession, lines: DataFrame, out_dir: str, run_id: s
         published.write.mode("overwrite").parquet(os.path.join(topic, f"run={run_id}"))
         if bronze:
             write_bronze(spark, to_bronze(screened, run_id), os.path.join(out_dir, "bronze_ad_events"))
-        write_bad_records(bad_records(screened), os.path.join(out_dir, "bad_records"))
+        write_bad_records(bad_records(screened), os.path.join(out_dir, "bad_records"), run_id)
         (lines.select("source_file").distinct().withColumn("archived_at", F.current_timestamp())
          .write.mode("overwrite").parquet(os.path.join(out_dir, "archived", f"run={run_id}")))
     return CollectorResult(rows, summary, run_id)
@@ -84,8 +83,6 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, batch_id: in
     """
     _claim_batch(spark, raw, out_dir, batch_id)
     cleaning_stream.process_batch(spark, raw, batch_id, out_dir)
-    clean = spark.read.parquet(os.path.join(out_dir, "silver_ad_events")).filter(F.col("batch_id") == F.lit(batch_id))
-    append_batch(encode_events(clean), os.path.join(out_dir, "clean_topic"), batch_id)
     routes = spark.read.parquet(os.path.join(out_dir, "routes"))
     return routes.filter(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
 

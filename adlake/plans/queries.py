@@ -15,7 +15,7 @@ from adlake.functions import strict_json
 from adlake.operators import marts as M
 from adlake.operators import quality as Q
 from adlake.operators import reports as R
-from adlake.operators.cleaning import CleaningConfig, route_events, seeds_from_clean_table
+from adlake.operators.cleaning import CleaningConfig, seeds_from_clean_table
 from adlake.operators.decode import decode_events
 from adlake.operators.encode import decode_clean_messages, encode_events, encode_metrics
 from adlake.operators.metrics import campaign_metrics_minutely as minutely_from_events
@@ -27,7 +27,11 @@ from adlake.operators.validate import validate_events as pipeline_rules
 from adlake.operators.versions import (ADVERTISER_KEY, DAILY_KEY, HOURLY_KEY, MINUTE_KEY,
                                        for_metric_date as restrict_date, latest_version as newest)
 from adlake.operators.watermark import route_late as mark_late, with_watermark as add_watermark
-from adlake.plans.cleaning_run import ROUTE_OUTPUT, CleaningRun, clean_messages
+from adlake.plans.cleaning_run import INVALID_COLUMNS, ROUTE_OUTPUT, CleaningRun, clean_messages, route_validated
+from adlake.plans.jobs import run_collector
+from adlake.plans.routed_tables import write_routed_tables
+from adlake.session import new_folder
+from adlake.sinks import tables as T
 from adlake.sources.tables import read_table
 
 REBUILD_DATE = dt.date(2026, 3, 3)
@@ -62,7 +66,9 @@ def validate_raw_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """Messages failing decode or validation, with identity fields and errors."""
-    return _run(spark, folder).invalid_rows()
+    checked = pipeline_rules(_decoded(spark, folder)).select(*RAW_ID, *INVALID_COLUMNS, "is_valid")
+    # filtering after the grouping keeps the optimizer from copying every rule into the filter
+    return checked.dropDuplicates(RAW_ID).filter(~F.col("is_valid")).drop("is_valid")
 
 
 def _narrow_valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,9 +92,14 @@ def late_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     return wm.select(*RAW_ID, "event_id", "event_time", "watermark_time", "late")
 
 
+def _write_routes(spark: SparkSession, run: CleaningRun, held: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Write a run's tables into a new folder; return its routes as stored."""
+    return write_routed_tables(spark, run, out or new_folder(spark, "cleaning"), 0, held, fail_on_refusal=False)
+
+
 def clean_ad_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Route of every raw message: clean, invalid, late or duplicate, with the reason."""
-    return _run(spark, folder).route_table()
+    """Route of every raw message, with the reason, after writing the clean table, audit tables and clean topic."""
+    return _write_routes(spark, clean_messages(_raw(spark, folder), stored=True))
 
 
 def route_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,18 +132,18 @@ def union_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_duplicates_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the duplicate-event audit table gains from one run."""
-    return union_duplicates(spark, folder)
+    """Rows the duplicate-event audit table gained from one run."""
+    return T.append_batch(union_duplicates(spark, folder), new_folder(spark, "duplicate-events"), 0)
 
 
 def write_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the invalid-event audit table gains from one run."""
-    return invalid_raw_events(spark, folder)
+    """Rows the invalid-event audit table gained from one run."""
+    return T.append_batch(invalid_raw_events(spark, folder), new_folder(spark, "invalid-events"), 0)
 
 
 def write_late_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the late-event audit table gains from one run."""
-    return _run(spark, folder).late_rows()
+    """Rows the late-event audit table gained from one run."""
+    return T.append_batch(_run(spark, folder).late_rows(), new_folder(spark, "late-events"), 0)
 
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,13 +152,15 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_clean_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events appended to the clean table: new event ids only, first arrival each."""
-    return _run(spark, folder).clean_rows(existing=_silver(spark, folder))
+    rows = _run(spark, folder).clean_rows()
+    return T.write_clean(spark, rows, new_folder(spark, "clean-events"), 0, held=_silver(spark, folder)).drop("processed_at")
 
 
 def clean_ad_events_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaning resumed after a stop, with state seeded from the clean table."""
-    seeds = seeds_from_clean_table(_silver(spark, folder))
-    return clean_messages(_raw(spark, folder), seeds=seeds).route_table()
+    silver = _silver(spark, folder)
+    run = clean_messages(_raw(spark, folder), seeds=seeds_from_clean_table(silver), stored=True)
+    return _write_routes(spark, run, held=silver)
 
 
 def _appended(spark: SparkSession, run: CleaningRun, silver: DataFrame) -> DataFrame:
@@ -221,22 +234,42 @@ def advertiser_mart_daily(spark: SparkSession, folder: str) -> DataFrame:
     return M.advertiser_mart_daily(read_table(spark, folder, "daily_metrics"))
 
 
+def _mart_paths(out: str) -> list[str]:
+    return [f"{out}/{mart}" for mart in ("hourly", "daily", "advertiser")]
+
+
+def _stored_marts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The rows of the three marts in their common layout."""
+    hourly, daily, advertiser = (T.read_mart(spark, p, c) for p, c in zip(
+        paths, (M.HOURLY_COLUMNS, M.DAILY_COLUMNS, M.ADVERTISER_COLUMNS)))
+    return (M.tag_mart(hourly, "hourly").unionByName(M.tag_mart(daily, "daily"))
+            .unionByName(M.tag_mart(advertiser, "advertiser")))
+
+
 def rebuild_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """The three marts' rows for the rebuild date, built from its minute rows."""
-    minutes = restrict_date(read_table(spark, folder, "minute_metrics"), REBUILD_DATE)
-    return M.tagged_marts(minutes)
+    """Replace the rebuild date in the three marts; return the rows they then hold for it."""
+    paths = _mart_paths(new_folder(spark, "marts"))
+    T.rebuild_marts(spark, read_table(spark, folder, "minute_metrics"), REBUILD_DATE, *paths)
+    return _stored_marts(spark, paths)
 
 
 def backfill_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """The three marts for every date of the minute table, built in one pass."""
-    return M.tagged_marts(read_table(spark, folder, "minute_metrics"))
+    """Replace every date of the minute table in the three marts; return the rows they then hold."""
+    paths = _mart_paths(new_folder(spark, "marts"))
+    T.backfill_marts(read_table(spark, folder, "minute_metrics"), *paths)
+    return _stored_marts(spark, paths)
 
 
 def raw_to_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw messages to minute metrics and all three marts."""
-    from adlake.session import materialize
-    minutes = materialize(raw_to_minute_metrics(spark, folder), "minutes").withColumn("updated_at", F.current_timestamp())
-    return M.tag_mart(minutes.drop("updated_at"), "minute").unionByName(M.tagged_marts(minutes))
+    """Raw messages to the routed tables, minute metric versions and all three marts; returns the metric rows."""
+    out = new_folder(spark, "lake")
+    run = clean_messages(_raw(spark, folder), stored=True)
+    _write_routes(spark, run, out=out)
+    metrics = minutely_from_events(run.routes.filter(F.col("route") == F.lit("clean")))
+    minutes = T.write_minutely(metrics, f"{out}/minute")
+    paths = _mart_paths(out)
+    T.backfill_marts(minutes, *paths)
+    return M.tag_mart(minutes, "minute").unionByName(_stored_marts(spark, paths))
 
 
 def mart_consistency(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,7 +384,9 @@ def bronze_rows(spark: SparkSession, folder: str, run_id: str | None = None) ->
 
 
 def bad_landing_records(spark: SparkSession, folder: str) -> DataFrame:
-    return bad_records(screen(read_landing(_lines(spark, folder)))).drop("bad_file")
+    """Bad landing lines, as written to one output for each file that had any."""
+    bad = bad_records(screen(read_landing(_lines(spark, folder))))
+    return T.write_bad_records(bad, new_folder(spark, "bad-records"), new_run_id()).drop("bad_file", "collected_at")
 
 
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,14 +394,16 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    return collector_rows(screen(read_landing(_lines(spark, folder))))
+    """Publish, record and archive every landing file; one row for each line that isn't blank."""
+    return run_collector(spark, _lines(spark, folder), new_folder(spark, "collector")).rows
 
 
 def publish_raw_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages the collector publishes: UTF-8 key and the stripped line as value."""
+    """Messages published to the raw topic: UTF-8 key and the stripped line as value."""
     accepted = screen(read_landing(_lines(spark, folder))).filter(F.col("accepted"))
-    return accepted.select("source_file", "line_number", F.encode("kafka_key", "UTF-8").alias("key"),
-                           F.encode("raw_line", "UTF-8").alias("value"))
+    messages = accepted.select("source_file", "line_number", F.encode("kafka_key", "UTF-8").alias("key"),
+                               F.encode("raw_line", "UTF-8").alias("value"))
+    return T.append_batch(messages, new_folder(spark, "raw-topic"), 0)
 
 
 LANDING_CONFIG = CleaningConfig(order_cols=("source_file", "line_number"), id_cols=("source_file", "line_number"),
@@ -375,10 +412,13 @@ LANDING_CONFIG = CleaningConfig(order_cols=("source_file", "line_number"), id_co
 
 def landing_to_clean_events(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted landing lines cleaned in file and line order."""
-    accepted = screen(read_landing(_lines(spark, folder))).filter(F.col("accepted"))
+    out = new_folder(spark, "lake")
+    screened = screen(read_landing(_lines(spark, folder)))
+    T.write_bad_records(bad_records(screened), f"{out}/bad_records", new_run_id())
+    accepted = screened.filter(F.col("accepted"))
     run = clean_messages(accepted.select("source_file", "line_number", F.col("raw_line").alias("raw_payload")),
-                         config=LANDING_CONFIG)
-    return run.route_table()
+                         config=LANDING_CONFIG, stored=True)
+    return _write_routes(spark, run, out=out)
 
 
 def event_table_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,8 +458,8 @@ def normalize_raw_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_ad_events_strict(spark: SparkSession, folder: str) -> DataFrame:
-    validated = clean_strict(_raw(spark, folder))
-    return CleaningRun(validated, route_events(validated)).route_table()
+    """Route of every raw message under the strict rules, after writing the same tables as the cleaning job."""
+    return _write_routes(spark, route_validated(clean_strict(_raw(spark, folder)), stored=True))
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["ROUTE_OUTPUT"]

@@ -68,6 +68,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Path of a new, not yet written folder under the checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/adlake-{label}-{uuid.uuid4().hex}"
+
+
 def materialize(df, label: str = "step"):
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
@@ -77,8 +82,7 @@ def materialize(df, label: str = "step"):
     filter pushdown.
     """
     spark = df.sparkSession
-    base = checkpoint_dir(spark).rstrip("/")
-    path = f"{base}/adlake-{label}-{uuid.uuid4().hex}"
+    path = new_folder(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

@@ -17,8 +17,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adlake.operators.quality import enforce_constraints
-from adlake.schemas import EVENT_FIELDS
+from adlake.operators.quality import ConstraintViolation, enforce_constraints
+from adlake.schemas import EVENT_FIELDS, MONEY
+from adlake.session import materialize
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -37,40 +38,64 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
     return reader.option("mergeSchema", "true").parquet(path)
 
 
-def append_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write one batch's rows as the table's ``batch_id`` partition, replacing any earlier attempt."""
-    df.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={int(batch_id)}"))
+def append_batch(df: DataFrame, table_path: str, batch_id: int) -> DataFrame:
+    """Write one batch's rows as the table's ``batch_id`` partition, replacing any earlier attempt.
+
+    Returns the rows as stored.
+    """
+    folder = os.path.join(table_path, f"batch_id={int(batch_id)}")
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def write_clean(spark: SparkSession, rows: DataFrame, table_path: str, batch_id: int,
-                exclude_batch: bool = True) -> DataFrame:
-    """Append clean rows whose ``event_id`` the table lacks; return the rows appended.
+                held: DataFrame | None = None) -> DataFrame:
+    """Append clean rows whose ``event_id`` the table lacks; return the rows as stored.
 
     The existing table is read without the current batch's own partition, so a
-    retry re-derives the same rows.  The rules of the clean table are checked
-    on the stored rows plus the new ones before anything is written.
+    retry derives the same rows again.  ``held`` adds rows that the clean table
+    holds in another place.  The table's rules are checked before anything is
+    written.  Stored rows passed them when they were written, so only the new
+    rows are checked, and their conversion ids against the stored ones.
     """
+    keys = ["event_id", "conversion_id"]
     existing = read_if_exists(spark, table_path)
-    if existing is not None and exclude_batch and "batch_id" in existing.columns:
-        existing = existing.filter(F.col("batch_id") != F.lit(int(batch_id)))
-    new = rows
     if existing is not None:
-        new = rows.join(existing.select("event_id"), "event_id", "left_anti")
-    new = new.select(*EVENT_FIELDS, "raw_payload")
-    check = new if existing is None else existing.select(*EVENT_FIELDS, "raw_payload").unionByName(new)
-    enforce_constraints(check)
-    append_batch(new.withColumn("processed_at", F.current_timestamp()), table_path, batch_id)
-    return new
+        existing = existing.filter(F.col("batch_id") != F.lit(int(batch_id))).select(*keys)
+    if held is not None:
+        existing = held.select(*keys) if existing is None else existing.union(held.select(*keys))
+    new = rows.select(*EVENT_FIELDS, "raw_payload")
+    if existing is not None:
+        new = new.join(existing.select("event_id"), "event_id", "left_anti").select(*new.columns)
+    new = materialize(new, "appended")
+    enforce_constraints(new)
+    if existing is not None:
+        known = new.join(existing.filter("conversion_id is not null"), "conversion_id", "left_semi").count()
+        if known:
+            raise ConstraintViolation(f"conversion_id_unique={known}")
+    return append_batch(new.withColumn("processed_at", F.current_timestamp()), table_path, batch_id)
 
 
 def write_minutely(metrics: DataFrame, table_path: str, updated_at: dt.datetime | None = None) -> DataFrame:
     """Append minute metric rows as new versions; one ``updated_at`` per write."""
     stamp = F.lit(updated_at).cast("timestamp") if updated_at else F.current_timestamp()
     rows = metrics.withColumn("metric_date", F.to_date("window_start")).withColumn("updated_at", stamp)
+    rows = materialize(rows, "minutes")  # one stamp for the stored and the returned rows
     rows.write.mode("append").partitionBy("metric_date").parquet(table_path)
     return rows
 
 
+def read_mart(spark: SparkSession, table_path: str, columns) -> DataFrame:
+    """A stored mart; no rows when no date has been written yet."""
+    kinds = {"metric_date": "date", "window_start": "timestamp", "window_end": "timestamp", "campaign_id": "string",
+             "advertiser_id": "string", "ctr": "double", "cvr": "double", "roas": "double",
+             "cost": MONEY.simpleString(), "revenue": MONEY.simpleString()}
+    schema = ", ".join(f"{c} {kinds.get(c, 'bigint')}" for c in columns)
+    if not _exists(spark, table_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_path)
+
+
 def overwrite_date(rows: DataFrame, table_path: str, metric_date: dt.date) -> None:
     """Replace one date's partition of a mart with ``rows`` (all of that date).
 
@@ -120,15 +145,18 @@ def backfill_marts(minute_metrics: DataFrame, hourly_path: str, daily_path: str,
          .option("partitionOverwriteMode", "dynamic").partitionBy("metric_date").parquet(path))
 
 
-def write_bad_records(bad: DataFrame, out_path: str) -> None:
-    """One JSONL output per input file that had bad lines, named ``<stem>.bad.jsonl``.
+def write_bad_records(bad: DataFrame, out_path: str, run_id: str) -> DataFrame:
+    """One JSONL output per input file that had bad lines, named ``<stem>.bad.jsonl``; returns the stored records.
 
-    Spark writes each output as a folder ``bad_file=<stem>.bad.jsonl`` holding
-    the file's records; names are unique because input file names are.
+    Spark writes each output as a folder ``bad_file=<stem>.bad.jsonl`` below the
+    run's own folder.  A later run never touches the outputs of an earlier one,
+    and a run that is tried again replaces its own.
     """
     rows = bad.withColumn("collected_at", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
-    (rows.select("bad_file", "source_file", "line_number", "raw_line", "error", "collected_at")
-     .repartition("bad_file").write.mode("append").partitionBy("bad_file").json(out_path))
+    rows = rows.select("bad_file", "source_file", "line_number", "raw_line", "error", "collected_at")
+    folder = os.path.join(out_path, f"collector_run_id={run_id}")
+    rows.write.mode("overwrite").partitionBy("bad_file").json(folder)
+    return bad.sparkSession.read.schema(rows.schema).json(folder)
 
 
 BRONZE_LINEAGE = {"source_line_number": "int", "collector_run_id": "string", "kafka_key": "string"}

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adlake.operators.cleaning import Seeds, conversion_key
 from adlake.plans.cleaning_run import clean_messages
-from adlake.sinks.tables import append_batch, write_clean
+from adlake.plans.routed_tables import write_routed_tables
+from adlake.sinks.tables import append_batch
 from adlake.streaming.state import earlier, write_delta
 
 # What the minute metrics read of every message routed clean.
@@ -40,13 +41,9 @@ def _seeds(spark: SparkSession, out_dir: str, batch_id: int) -> Seeds | None:
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Clean one micro-batch and write its outputs and state delta."""
     seeds = _seeds(spark, out_dir, batch_id)
-    run = clean_messages(batch, seeds=seeds)
+    run = clean_messages(batch, seeds=seeds, stored=True)
     routes = run.routes
-    append_batch(run.route_table(), os.path.join(out_dir, "routes"), batch_id)
-    append_batch(run.invalid_rows(), os.path.join(out_dir, "silver_invalid_events"), batch_id)
-    append_batch(run.late_rows(), os.path.join(out_dir, "silver_late_events"), batch_id)
-    append_batch(run.duplicate_rows(), os.path.join(out_dir, "silver_duplicate_events"), batch_id)
-    write_clean(spark, run.clean_rows(), os.path.join(out_dir, "silver_ad_events"), batch_id)
+    write_routed_tables(spark, run, out_dir, batch_id)
     accepted1 = routes.filter((F.col("route") == F.lit("clean"))
                               | (F.col("duplicate_key_type") == F.lit("conversion_id")))
     write_delta(accepted1.select(F.col("event_id").alias("key"), F.col("ingestion_time").alias("clock")),

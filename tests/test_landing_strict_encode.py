@@ -80,8 +80,9 @@ def test_bad_records_one_output_per_file(spark, scratch):
             ("ad-events-3.jsonl", 1, '{"user_id":"u"}')]
     bad = bad_records(screen_lines(read_landing(spark.createDataFrame(rows, LINES))))
     out = os.path.join(scratch, "bad")
-    write_bad_records(bad, out)
-    assert sorted(n for n in os.listdir(out) if n.startswith("bad_file=")) == [
+    for _ in range(2):  # a run that is tried again replaces its own outputs
+        write_bad_records(bad, out, "one")
+    assert sorted(n for n in os.listdir(f"{out}/collector_run_id=one") if n.startswith("bad_file=")) == [
         "bad_file=ad-events-1.bad.jsonl", "bad_file=ad-events-2.bad.jsonl"]
     back = spark.read.json(out)
     assert back.count() == 3 and set(back.columns) >= {"source_file", "line_number", "raw_line", "error", "collected_at"}
