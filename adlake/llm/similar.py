@@ -139,9 +139,9 @@ def similar_components(nodes: DataFrame, content, similarity, threshold: float)
     """(id, root) for every id linked to another one by an exact similarity of ``threshold`` or more.
 
     ``nodes`` has id, bands and sketch; ``content(ids)`` returns (id, text) of a
-    table of ids and is asked once, for the members of shared buckets.  They are
-    first verified against the bucket's leader, a number of pairs linear in the
-    input.  Only buckets that still span several components are
+    table of ids and is asked once, for the members of shared buckets.  Each is
+    first verified against the bucket leader it shares most bands with, so there
+    are no more pairs than rows.  Only buckets that still span several components are
     then compared row by row: first the most alike pairs, then all that are left,
     as far as the sketches agree to within ``SKETCH_MARGIN`` of the threshold.
     """
@@ -149,7 +149,8 @@ def similar_components(nodes: DataFrame, content, similarity, threshold: float)
     members = store(found, "members")
     discard(found)
     texts = store(content(members.select("id").union(members.select("leader")).distinct()).select("id", "text"), "content")
-    pairs = members.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    shared = members.groupBy("leader", "id").agg(F.count("*").alias("n"))
+    pairs = shared.groupBy(F.col("id").alias("b")).agg(F.max_by("leader", F.struct("n", -F.col("leader"))).alias("a")).select("a", "b")
     links = store(verified(pairs, texts, similarity, threshold), "links")
     roots = store(connected_components(links), "roots")
     best, open_pairs = True, True
