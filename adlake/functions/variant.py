@@ -14,10 +14,10 @@ from adlake.schemas import MONEY
 
 # ISO-8601 date-time texts.  The pipeline profile needs a zone (Z or +hh:mm);
 # the strict profile also accepts a text without a zone, read as UTC.
-ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d{1,9})?([Zz]|[+-]\d{2}:\d{2})$"
-ISO_ZONE_OPTIONAL = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}:?\d{2})?$"
+ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d{1,9})?([Zz]|[+-]\d{2}:\d{2})\z"
+ISO_ZONE_OPTIONAL = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}:?\d{2})?\z"
 # A decimal number written as text.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 NAN_TEXT = r"^[+-]?(?i)(nan|infinity|inf)$"
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -47,6 +47,18 @@ def as_text(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
+def exact_money(v: Column, name: str, t: Column, text: Column) -> Column:
+    """A number or decimal text rounded once, half away from zero, to six places; null beyond 12 integer digits.
+
+    The seventh place alone decides the rounding, so a longer plain text is cut
+    after it; the wide decimal holds 12 integer digits and 26 places.
+    """
+    short = F.regexp_replace(text, r"^([^.eE]*\.\d{7})\d+$", "$1")
+    wide = (F.when(is_number(t), F.try_variant_get(v, f"$.{name}", "decimal(38,26)"))
+            .when(t == F.lit("STRING"), short.try_cast("decimal(38,26)")))
+    return wide.try_cast(MONEY)
+
+
 def money_from(v: Column, name: str, t: Column) -> tuple[Column, Column, Column]:
     """(value rounded half away from zero to six places, is_negative, parse_ok).
 
@@ -57,10 +69,7 @@ def money_from(v: Column, name: str, t: Column) -> tuple[Column, Column, Column]
     text = as_text(v, name)
     is_num = is_number(t)
     is_dec_text = (t == F.lit("STRING")) & text.rlike(DECIMAL_TEXT)
-    # Go through a wide decimal first so that long fractions round only once.
-    wide = (F.when(is_num, F.try_variant_get(v, f"$.{name}", "decimal(38,18)"))
-            .when(is_dec_text, text.try_cast("decimal(38,18)")))
-    rounded = wide.try_cast(MONEY)
+    rounded = F.when(is_num | is_dec_text, exact_money(v, name, t, text))
     negative = F.coalesce((is_num | is_dec_text) & (text.try_cast("double") < F.lit(0.0)), F.lit(False))
     ok = t.isNull() | (t == F.lit("VOID")) | ((is_num | is_dec_text) & rounded.isNotNull())
     return rounded, negative, ok

@@ -41,7 +41,6 @@ class CleaningConfig:
 
     order_cols: Sequence[str] = S.RAW_ORDER
     id_cols: Sequence[str] = S.RAW_ID
-    chunk_cols: Sequence[str] | None = None
     event_ttl_hours: int = S.EVENT_ID_TTL_HOURS
     conversion_ttl_hours: int = S.CONVERSION_TTL_HOURS
     delay_ms: int = S.WATERMARK_DELAY_MS
@@ -60,7 +59,7 @@ class Seeds:
 
     event_keys: DataFrame | None = None        # (key, clock) accepted by the first stage
     conversion_keys: DataFrame | None = None   # (key, clock) accepted by the second stage
-    max_event_time: object | None = None       # newest valid event time seen (a datetime)
+    max_event_us: int | None = None            # newest valid event time seen, in epoch microseconds
 
 
 def seeds_from_clean_table(clean: DataFrame) -> Seeds:
@@ -74,8 +73,19 @@ def seeds_from_clean_table(clean: DataFrame) -> Seeds:
     conv = clean.select(conversion_key(F.col("event_type"), F.col("conversion_id"),
                                        F.col("event_id")).alias("key"),
                         F.col("ingestion_time").alias("clock"))
-    max_time = clean.agg(F.max("event_time")).first()[0]
-    return Seeds(ev, conv, max_time)
+    newest = clean.agg(F.unix_micros(F.max("event_time"))).first()[0]
+    return Seeds(ev, conv, newest)
+
+
+def unexpired(seeds: DataFrame | None, earliest_us: int | None, ttl_hours: int) -> DataFrame | None:
+    """The (key, clock) rows that can still reject a message ingested at ``earliest_us`` or later.
+
+    A key whose time-to-live ended before that accepts its next message, as an
+    unknown key does, so leaving it out changes no result.
+    """
+    if seeds is None or earliest_us is None:
+        return seeds
+    return seeds.filter(F.col(seeds.columns[1]) > F.timestamp_micros(F.lit(earliest_us - ttl_hours * 3_600_000_000)))
 
 
 def route_events(validated: DataFrame, config: CleaningConfig = CleaningConfig(),
@@ -97,23 +107,28 @@ def route_events(validated: DataFrame, config: CleaningConfig = CleaningConfig()
 
     valid = narrow.filter(F.col("is_valid")).drop("validation_errors")
     seed_time = None
-    if seeds is not None and seeds.max_event_time is not None:
-        seed_time = F.lit(seeds.max_event_time).cast("timestamp")
+    event_keys = conversion_keys = None
+    if seeds is not None:
+        if seeds.max_event_us is not None:
+            seed_time = F.timestamp_micros(F.lit(seeds.max_event_us))
+        earliest = valid.agg(F.unix_micros(F.min("ingestion_time"))).first()[0]
+        event_keys = unexpired(seeds.event_keys, earliest, config.event_ttl_hours)
+        conversion_keys = unexpired(seeds.conversion_keys, earliest, config.conversion_ttl_hours)
     wm = route_late(with_watermark(valid, config.order_cols, "event_time", config.delay_ms,
-                                   seed_time, config.chunk_cols, config.rows_per_chunk))
+                                   seed_time, config.rows_per_chunk))
     wm = materialize(wm, "watermarked")
 
     on_time = wm.filter(~F.col("late"))
     stage1 = first_within_ttl(on_time, "event_id", config.order_cols, "ingestion_time",
                               config.event_ttl_hours * 3600, ids,
-                              seeds.event_keys if seeds else None, "_accepted1")
+                              event_keys, "_accepted1")
     stage1 = materialize(stage1, "first-stage")
     survivors = (stage1.filter(F.col("_accepted1"))
                  .withColumn("_conv_key", conversion_key(F.col("event_type"), F.col("conversion_id"),
                                                          F.col("event_id"))))
     stage2 = first_within_ttl(survivors, "_conv_key", config.order_cols, "ingestion_time",
                               config.conversion_ttl_hours * 3600, ids,
-                              seeds.conversion_keys if seeds else None, "_accepted2")
+                              conversion_keys, "_accepted2")
     stage2 = materialize(stage2, "second-stage")
 
     base = ids + order + list(NARROW_FIELDS)

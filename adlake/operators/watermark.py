@@ -6,16 +6,15 @@ milliseconds, minus the delay (10 minutes) and one millisecond.  It is a
 running maximum over one global order, which a single unpartitioned window
 would compute in one task.  Instead it runs in two levels:
 
-1. arrival order is cut into chunks that are contiguous in that order (one
-   minute of broker time by default; a chunk holding more than
-   ``rows_per_chunk`` rows is cut again into equal time slices), and a
-   running max runs inside each chunk, one task per chunk;
+1. the rows are range-partitioned by arrival order into chunks of about equal
+   row counts, whatever the times look like, and a running max runs inside each
+   chunk, one task per chunk;
 2. the per-chunk maxima form a small table (one row per chunk) whose
    exclusive running max gives each chunk the maximum of everything before
    it; it is joined back and combined with ``greatest``.
 
-Only the narrow key columns are shuffled, the result does not depend on how
-the input is partitioned, and hot minutes are split across tasks.
+The chunks are stored before they are used, so a task that runs again sees the
+same ones.  The result does not depend on how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -25,50 +24,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from adlake.schemas import WATERMARK_DELAY_MS
+from adlake.session import materialize
 
-_MINUTE_US = 60 * 1000 * 1000
 
-
-def _time_chunks(df: DataFrame, ts_col: str, rows_per_chunk: int) -> DataFrame:
-    """Add ``_chunk`` (minute of ``ts_col``) and ``_slice`` (sub-range of a hot minute)."""
-    ts_us = F.unix_micros(F.col(ts_col))
-    df = df.withColumn("_chunk", F.floor(ts_us / F.lit(_MINUTE_US)))
-    counts = df.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    slices = counts.select("_chunk", F.ceil(F.col("_n") / F.lit(rows_per_chunk)).alias("_slices"))
-    df = df.join(slices, "_chunk")
-    offset = ts_us - F.col("_chunk") * F.lit(_MINUTE_US)
-    return df.withColumn("_slice", F.floor(offset * F.col("_slices") / F.lit(_MINUTE_US))).drop("_slices")
+def _in_chunks(df: DataFrame, order_cols: Sequence[str], rows_per_chunk: int) -> DataFrame:
+    """Store ``df`` with ``_chunk``, a number that grows along the order; equal order keys share a chunk."""
+    spark = df.sparkSession
+    chunks = max(-(-df.count() // rows_per_chunk), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = df.repartitionByRange(chunks, *order_cols).withColumn("_chunk", F.spark_partition_id())
+    return materialize(ranges, "arrival-order")
 
 
 def running_max_before(df: DataFrame, order_cols: Sequence[str], value_col: str,
-                       chunk_cols: Sequence[str] | None = None, rows_per_chunk: int = 2_000_000,
-                       out_col: str = "_max_before") -> DataFrame:
-    """Add the maximum of ``value_col`` over rows strictly before each row in ``order_cols``.
-
-    ``chunk_cols`` must be a coarsening of the order (lexicographically
-    non-decreasing along it).  When omitted, the first order column must be a
-    timestamp and chunks are its minutes, split further when hot.
-    """
-    order = [F.col(c) for c in order_cols]
-    if chunk_cols is None:
-        df = _time_chunks(df, order_cols[0], rows_per_chunk)
-        keys = ["_chunk", "_slice"]
-    else:
-        df = df.withColumn("_chunk", F.struct(*[F.col(c) for c in chunk_cols])).withColumn("_slice", F.lit(0))
-        keys = ["_chunk", "_slice"]
-    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_in_chunk", F.max(value_col).over(inside))
-    chunk_max = df.groupBy(*keys).agg(F.max(value_col).alias("_chunk_max"))
-    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = chunk_max.select(*keys, F.max("_chunk_max").over(before).alias("_prev_chunks"))
-    df = df.join(prefix, keys, "left")
+                       rows_per_chunk: int = 2_000_000, out_col: str = "_max_before") -> DataFrame:
+    """Add the maximum of ``value_col`` over rows strictly before each row in ``order_cols``."""
+    df = _in_chunks(df, order_cols, rows_per_chunk)
+    inside = Window.partitionBy("_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    chunk_max = df.groupBy("_chunk").agg(F.max(value_col).alias("_chunk_max"))
+    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = chunk_max.select("_chunk", F.max("_chunk_max").over(before).alias("_prev_chunks"))
+    df = df.withColumn("_in_chunk", F.max(value_col).over(inside)).join(prefix, "_chunk", "left")
     return (df.withColumn(out_col, F.greatest(F.col("_in_chunk"), F.col("_prev_chunks")))
-              .drop("_in_chunk", "_prev_chunks", *keys))
+              .drop("_in_chunk", "_prev_chunks", "_chunk"))
 
 
 def with_watermark(valid: DataFrame, order_cols: Sequence[str], time_col: str = "event_time",
                    delay_ms: int = WATERMARK_DELAY_MS, seed_max_time: Column | None = None,
-                   chunk_cols: Sequence[str] | None = None, rows_per_chunk: int = 2_000_000) -> DataFrame:
+                   rows_per_chunk: int = 2_000_000) -> DataFrame:
     """Add ``watermark_time`` to each valid message.
 
     ``seed_max_time`` (a literal or scalar-subquery column) is the greatest
@@ -76,7 +58,7 @@ def with_watermark(valid: DataFrame, order_cols: Sequence[str], time_col: str =
     micro-batches; the watermark then starts from it.
     """
     df = valid.withColumn("_event_ms", F.unix_millis(F.col(time_col)))
-    df = running_max_before(df, order_cols, "_event_ms", chunk_cols, rows_per_chunk, "_max_ms")
+    df = running_max_before(df, order_cols, "_event_ms", rows_per_chunk, "_max_ms")
     if seed_max_time is not None:
         df = df.withColumn("_max_ms", F.greatest(F.col("_max_ms"), F.unix_millis(seed_max_time)))
     wm_ms = F.col("_max_ms") - F.lit(delay_ms + 1)

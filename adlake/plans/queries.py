@@ -406,8 +406,7 @@ def publish_raw_records(spark: SparkSession, folder: str) -> DataFrame:
     return T.append_batch(messages, new_folder(spark, "raw-topic"), 0)
 
 
-LANDING_CONFIG = CleaningConfig(order_cols=("source_file", "line_number"), id_cols=("source_file", "line_number"),
-                                chunk_cols=("source_file",))
+LANDING_CONFIG = CleaningConfig(order_cols=("source_file", "line_number"), id_cols=("source_file", "line_number"))
 
 
 def landing_to_clean_events(spark: SparkSession, folder: str) -> DataFrame:

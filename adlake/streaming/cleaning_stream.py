@@ -34,8 +34,8 @@ def _seeds(spark: SparkSession, out_dir: str, batch_id: int) -> Seeds | None:
         return None
     conv = earlier(spark, os.path.join(out_dir, "_state", "conversion_keys"), batch_id)
     wm = earlier(spark, os.path.join(out_dir, "_state", "max_event_time"), batch_id)
-    max_time = wm.agg(F.max("max_event_time")).first()[0] if wm is not None else None
-    return Seeds(ev, conv, max_time)
+    newest = wm.agg(F.unix_micros(F.max("max_event_time"))).first()[0] if wm is not None else None
+    return Seeds(ev, conv, newest)
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:

@@ -30,7 +30,7 @@ _MEASURES = ["impressions", "clicks", "conversions", "_cost_sum", "_revenue_sum"
 
 def _counted(events: DataFrame, order_cols: Sequence[str], seed_max=None) -> DataFrame:
     """Events whose window was still open on arrival, with their window start."""
-    seed = F.lit(seed_max).cast("timestamp") if seed_max is not None else None
+    seed = F.timestamp_micros(F.lit(seed_max)) if seed_max is not None else None
     wm = with_watermark(events, order_cols, "event_time", WATERMARK_DELAY_MS, seed)
     start = F.date_trunc("minute", F.col("event_time"))
     closed_on_arrival = F.col("watermark_time").isNotNull() & (
@@ -43,14 +43,14 @@ def _partials(counted: DataFrame) -> DataFrame:
 
 
 def _closed(df: DataFrame, max_time) -> DataFrame:
-    close_ms = F.unix_millis(F.lit(max_time).cast("timestamp")) - F.lit(WATERMARK_DELAY_MS + 1)
+    close_ms = F.unix_millis(F.timestamp_micros(F.lit(max_time))) - F.lit(WATERMARK_DELAY_MS + 1)
     return F.unix_millis(F.col("window_start")) + F.lit(60_000 - 1) <= close_ms
 
 
 def closed_window_metrics(events: DataFrame, order_cols: Sequence[str] = ("processed_at", "event_id")) -> DataFrame:
     """Batch form: the windows a stream over ``events`` (in ``order_cols`` order) emits."""
     counted = _counted(events, order_cols)
-    max_time = events.agg(F.max("event_time")).first()[0]
+    max_time = events.agg(F.unix_micros(F.max("event_time"))).first()[0]
     if max_time is None:
         return finish_metrics(_partials(counted), "1 minute").limit(0)
     return finish_metrics(_partials(counted).filter(_closed(counted, max_time)), "1 minute")
@@ -60,7 +60,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
                   order_cols: Sequence[str], publish: bool) -> None:
     state_dir = os.path.join(out_dir, "_state")
     prev_max = earlier(spark, os.path.join(state_dir, "max_event_time"), batch_id)
-    seed_max = prev_max.agg(F.max("max_event_time")).first()[0] if prev_max is not None else None
+    seed_max = prev_max.agg(F.unix_micros(F.max("max_event_time"))).first()[0] if prev_max is not None else None
     counted = _counted(batch, order_cols, seed_max)
     partial = _partials(counted)
     open_prev = earlier(spark, os.path.join(state_dir, "open_windows"), batch_id)
@@ -70,9 +70,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
             partial = partial.unionByName(open_prev.filter(F.col("_batch") == F.lit(last)).drop("_batch"))
     merged = partial.groupBy(*_KEY).agg(
         *[F.sum(m).cast("bigint" if not m.startswith("_") else "decimal(28,6)").alias(m) for m in _MEASURES])
-    batch_max = batch.agg(F.max("event_time")).first()[0]
+    batch_max = batch.agg(F.unix_micros(F.max("event_time"))).first()[0]
     new_max = max([t for t in (seed_max, batch_max) if t is not None], default=None)
-    write_delta(spark.createDataFrame([(new_max,)], "max_event_time timestamp"),
+    write_delta(spark.range(1).select(F.timestamp_micros(F.lit(new_max).cast("long")).alias("max_event_time")),
                 os.path.join(state_dir, "max_event_time"), batch_id)
     if new_max is None:
         return

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from adlake.operators.cleaning import CleaningConfig, Seeds, seeds_from_clean_table
+from adlake.operators.cleaning import CleaningConfig, Seeds, seeds_from_clean_table, unexpired
 from adlake.operators.metrics import campaign_metrics_minutely
 from adlake.plans.cleaning_run import clean_messages
 from brute_force import route_all
@@ -154,3 +154,11 @@ def test_keys_accepted_again_after_short_times_to_live(spark, data_dir):
     got = _got(clean_messages(spark.read.parquet(path),
                               config=CleaningConfig(event_ttl_hours=1, conversion_ttl_hours=2)).route_table())
     assert got == exp
+
+
+def test_expired_keys_are_not_read(spark):
+    hour = 3_600_000_000
+    seeds = spark.createDataFrame([("old", 0), ("edge", hour), ("live", hour + 1)], "key string, us long").select(
+        "key", F.timestamp_micros("us").alias("clock"))
+    assert [r["key"] for r in unexpired(seeds, 25 * hour, 24).collect()] == ["live"]
+    assert unexpired(seeds, None, 24).count() == 3

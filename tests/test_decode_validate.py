@@ -121,3 +121,16 @@ def test_whole_token_large_epoch_and_blank_line_break(spark):
     from adlake.functions.text import is_blank
     texts = spark.createDataFrame([("\u0085",), (" \n",)], "t string").select(is_blank(F.col("t"))).collect()
     assert [r[0] for r in texts] == [False, True]
+
+
+@pytest.mark.parametrize("amount, expected", [
+    ("0.00000049999999999999999999", "0.000000"), ("0.0000005", "0.000001"), ("-0.0000005", "-0.000001"),
+    ("2.00000149999999999999999999999999999999999999", "2.000001"), ("123456789012.5", "123456789012.500000")])
+def test_long_fractions_round_once(spark, amount, expected):
+    row = decode_events(raw_frame(spark, [payload(conversion_value=amount)])).first()
+    assert row["conversion_value"] == Decimal(expected)
+
+
+def test_line_break_after_a_number_or_time_is_refused(spark):
+    rows = decode_events(raw_frame(spark, [payload(cost="1.5\n"), payload(event_time="2026-03-02T00:13:02Z\n")])).collect()
+    assert [r["decode_status"] for r in rows] == ["failed", "failed"]

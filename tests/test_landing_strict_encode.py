@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from adlake.functions.strict_json import screen_text
+from adlake.functions.strict_json import screen_text, strict_object
 from adlake.operators.encode import decode_clean_messages, encode_events
 from adlake.operators.screening import (bad_records, collector_rows, ingest_summary, read_landing, screen_lines,
                                         to_bronze)
@@ -143,3 +143,20 @@ def test_landing_folder_reader(spark, scratch):
     lines = read_landing(read_landing_files(spark, folder))
     got = sorted((r["line_number"], r["raw_line"]) for r in lines.collect())
     assert got == [(1, '{"user_id":"u1"}'), (3, '{"user_id":"u2"}')]
+
+
+def test_strict_object_needs_the_whole_text(spark):
+    good = ['{}', ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
+    bad = ['', 'null', '[1]', '1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}]', '{"a": 1}, {"b": 2}', '{"a": 1}, "b": 2',
+           "{'a': 1}", '{"a": NaN}', '\ufeff{}', '{"a": 1', '{"a": 01}', None]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(good + bad)], "i int, text string")
+    found = [r["ok"] for r in rows.select("i", strict_object(F.col("text")).alias("ok")).orderBy("i").collect()]
+    assert found == [True] * len(good) + [False] * len(bad)
+
+
+@pytest.mark.parametrize("amount", ["1234567890123.25", "1" + "0" * 30])
+def test_amount_beyond_twelve_digits_fails(spark, amount):
+    checked = validate_payloads(raw_frame(spark, [payload(revenue=amount)]))
+    assert checked.first()["is_valid"]
+    with pytest.raises(Exception, match="revenue exceeds 12 integer digits"):
+        normalize_events(checked).count()

@@ -36,3 +36,15 @@ def test_watermark_windows_are_partitioned_by_chunk(spark, data_dir):
     # The only single-partition step is the running max over the small table of chunk maxima.
     assert plan.count("Exchange SinglePartition") == 1
     assert any("_chunk_max" in w for w in windows)
+
+
+def test_strict_rules_stay_in_the_jvm(spark, data_dir):
+    plan = _plan(Q.validate_raw_payloads(spark, f"{data_dir}/sf0.001"))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_one_busy_minute_is_split_by_row_count(spark):
+    from adlake.operators.watermark import _in_chunks
+    burst = spark.range(10_000).selectExpr("timestamp_seconds(1) AS at", "id")
+    sizes = [r["count"] for r in _in_chunks(burst, ["at", "id"], 1000).groupBy("_chunk").count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 2_000
