@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from adlake.llm.dart_minhash import band_hashes, list_column
 from adlake.llm.hashing import Layout, mix, overlap, slices
 from adlake.llm.similar import similar_components
-from adlake.llm.workers import prepare, store
+from adlake.llm.workers import discard, prepare, store
 
 SHINGLE_CHARS = 10
 SIMILARITY = 0.8
@@ -73,13 +73,13 @@ def line_similarity(left: list, right: list) -> np.ndarray:
 def _lines(batches):
     at = TaskContext.get().partitionId() << 33
     for batch in batches:
-        ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
+        ids, texts = batch["row"].to_pylist(), batch["text"].to_pylist()
         for s, e in slices(texts):
-            doc, place, lines = [], [], []
+            row, place, lines = [], [], []
             for i, text in zip(ids[s:e], texts[s:e]):
                 for n, line in enumerate(text.split("\n")):
                     if line and not line.isspace():
-                        doc.append(i)
+                        row.append(i)
                         place.append(n)
                         lines.append(line)
             if not lines:
@@ -89,9 +89,9 @@ def _lines(batches):
             digest = [md5(" ".join(x.split()).lower().encode("utf-8", "surrogatepass")).digest() for x in lines]
             sketch = [x.tobytes() for x in (marks & _U(255)).astype(np.uint8)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(at, at + len(lines))), pa.array(doc, pa.int64()), pa.array(place, pa.int32()),
+                [pa.array(np.arange(at, at + len(lines))), pa.array(row, pa.int64()), pa.array(place, pa.int32()),
                  pa.array(digest, pa.binary()), list_column(band_hashes(marks, BANDS), np.ones(len(lines), bool)),
-                 pa.array(sketch, pa.binary())], ["id", "doc_id", "place", "digest", "bands", "sketch"])
+                 pa.array(sketch, pa.binary())], ["id", "row", "place", "digest", "bands", "sketch"])
             at += len(lines)
 
 
@@ -109,38 +109,43 @@ def _chosen(batches):
 
 
 def duplicate_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """(doc_id, place) of every line that an earlier line of the corpus, equal or similar, stands for.
+    """(row, place) of every line that an earlier line of the corpus, equal or similar, stands for.
 
-    ``place`` counts a document's lines from 0.  Case and runs of white space
-    don't count; blank lines are never duplicates.  Documents without doc_id or
-    text take no part.
+    ``docs`` is a stored table of (row, text), where ``row`` is different in
+    every row.  ``place`` counts a text's lines from 0.  Case and runs of white
+    space don't count; blank lines are never duplicates.
     """
     prepare(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
-    lines = store(docs.mapInArrow(_lines, "id long, doc_id long, place int, digest binary, bands array<long>, sketch binary"),
-                  "lines")
+    docs = docs.select("row", "text").filter("text is not null")
+    lines = store(docs.mapInArrow(_lines, "id long, row long, place int, digest binary, bands array<long>, sketch binary"), "lines")
     texts = store(lines.groupBy("digest").agg(F.min("id").alias("id")), "texts")
     nodes = lines.join(texts.select("id"), "id", "left_semi").select("id", "bands", "sketch")
 
     def content(ids: DataFrame) -> DataFrame:
-        wanted = lines.select("id", "doc_id", "place").join(ids, "id", "left_semi").groupBy("doc_id").agg(
+        wanted = lines.select("id", "row", "place").join(ids, "id", "left_semi").groupBy("row").agg(
             F.collect_list(F.struct("place", "id")).alias("lines"))
-        return docs.join(wanted, "doc_id").select("text", "lines").mapInArrow(_chosen, "id long, text string")
+        return docs.join(wanted, "row").select("text", "lines").mapInArrow(_chosen, "id long, text string")
 
     roots = similar_components(nodes, content, line_similarity, threshold)
     heads = texts.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("head"))
-    return lines.select("id", "doc_id", "place", "digest").join(heads, "digest").filter("id != head").select("doc_id", "place")
+    gone = store(lines.select("id", "row", "place", "digest").join(heads, "digest").filter("id != head").select("row", "place"), "gone")
+    discard(lines, texts, roots)
+    return gone
 
 
 def dedup_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """The documents, whole rows, with duplicate lines taken out of ``text``; adds n_removed (long).
 
     A document whose lines are all duplicates keeps its row with an empty text.
-    Documents without doc_id or text stay as they are, and so does every other
-    column.
+    Rows that repeat a doc_id are documents of their own, so one copy of a
+    repeated row keeps its lines.  Documents without doc_id or text stay as
+    they are, and so does every other column.
     """
-    gone = store(duplicate_lines(docs, threshold), "gone").groupBy("doc_id").agg(F.collect_set("place").alias("_gone"))
+    prepare(docs.sparkSession)
+    # stored, as a row must have the same number each time it is read
+    rows = store(docs.select(F.monotonically_increasing_id().alias("_row"), "*"), "documents")
+    gone = duplicate_lines(rows.filter("doc_id is not null").select(F.col("_row").alias("row"), "text"), threshold)
+    gone = gone.groupBy(F.col("row").alias("_row")).agg(F.collect_set("place").alias("_gone"))
     left = F.expr("array_join(filter(split(text, '\\n', -1), (x, i) -> not array_contains(_gone, i)), '\\n')")
-    return docs.join(gone, "doc_id", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)) \
-        .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)).cast("long")).drop("_gone") \
-        .select(*docs.columns, "n_removed")
+    return rows.join(gone, "_row", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)) \
+        .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)).cast("long")).select(*docs.columns, "n_removed")

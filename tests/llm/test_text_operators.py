@@ -73,12 +73,21 @@ def test_weighted_similarity_counts_repeats():
 
 
 def test_duplicate_lines_go_once(corpus):
-    rows = {r.doc_id: r for r in dedup_lines(corpus).collect() if r.doc_id not in (None, 7)}
+    out = dedup_lines(corpus).collect()
+    whole = corpus.filter("doc_id = 7").first().text
+    assert sorted(r.text for r in out if r.doc_id == 7) == ["", whole]
+    rows = {r.doc_id: r for r in out if r.doc_id not in (None, 7)}
     assert rows[40].text == "" and rows[40].n_removed == 2
     assert rows[46].text == "one" and rows[43].text is None and rows[47].text == ""
     assert rows[3].n_removed == 0 and "\n" in rows[3].text
 
 
+def test_lines_of_texts_that_share_an_id(spark):
+    rows = [(1, "red fox\nblue whale"), (2, "red fox\nblue whale"), (1, "green frog\ngrey owl"), (2, "white hare\nbrown bear")]
+    left = collections.Counter(r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert left == {"": 1, "red fox\nblue whale": 1, "green frog\ngrey owl": 1, "white hare\nbrown bear": 1}
+
+
 def test_vectors_against_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.standard_normal((30, 16))
