@@ -21,7 +21,7 @@ from adlake.llm.hashing import Layout, mix, overlap, slices
 from adlake.llm.similar import similar_components
 from adlake.llm.workers import discard, prepare, store
 
-SHINGLE_CHARS = 10
+SHINGLE_CHARS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 14, 5
 

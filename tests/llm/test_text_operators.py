@@ -88,6 +88,17 @@ def test_lines_of_texts_that_share_an_id(spark):
     assert left == {"": 1, "red fox\nblue whale": 1, "green frog\ngrey owl": 1, "white hare\nbrown bear": 1}
 
 
+def test_short_lines_with_one_changed_character(spark):
+    draw = random.Random(5)
+    first = [words(draw, 20)[:n].strip() for n in range(30, 90)]
+    second = [x[:len(x) // 2] + "#" + x[len(x) // 2 + 1:] for x in first]
+    sets = [[{x[i:i + 5] for i in range(len(x) - 4)} for x in side] for side in (first, second)]
+    near = [len(a & b) / len(a | b) >= 0.8 for a, b in zip(*sets)]
+    docs = spark.createDataFrame([(i, "\n".join(pair)) for i, pair in enumerate(zip(first, second))], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in dedup_lines(docs).collect()}
+    assert 30 < sum(near) < 60 and [got[i] for i in range(len(near))] == near
+
+
 def test_vectors_against_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.standard_normal((30, 16))
