@@ -14,7 +14,7 @@ from adlake.llm.components import connected_components
 from adlake.llm.workers import complete_groups, discard, store
 
 BLOCK = 1000
-SKETCH_MARGIN = 0.1  # two to three standard errors of a sketch of 70 to 130 coordinates
+SKETCH_MARGIN = 0.2  # four to six standard errors of a sketch of 70 to 130 coordinates
 
 
 def bucket_members(nodes: DataFrame, bands: str = "bands") -> DataFrame:

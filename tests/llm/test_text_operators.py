@@ -19,7 +19,9 @@ from adlake.llm.packing import pack_documents, packing_patterns, sequence_tokens
 from adlake.llm.private_data import base_spans, find_private_data, span_digests
 from adlake.llm.quality_classifier import classify_quality
 from adlake.llm.quality_rules import drop_low_quality, score_quality
+from adlake.llm.similar import similar_components
 from adlake.llm.toxicity import GatedNetwork, score_toxicity
+from adlake.llm.workers import prepare
 
 DOCS = "doc_id long, text string, lang string, source string, n_words string"
 
@@ -99,6 +101,16 @@ def test_short_lines_with_one_changed_character(spark):
     assert 30 < sum(near) < 60 and [got[i] for i in range(len(near))] == near
 
 
+def test_similar_pair_with_unlike_sketches(spark):
+    prepare(spark)
+    # 2 and 3 are equal, but only 13 of their 20 sketch bytes are
+    rows = [(1, [5], bytes([9] * 20), "a"), (2, [5], bytes([1] * 20), "b"), (3, [5], bytes([1] * 13 + [2] * 7), "b")]
+    nodes = spark.createDataFrame(rows, "id long, bands array<long>, sketch binary, text string")
+    roots = similar_components(nodes.drop("text"), lambda ids: nodes.join(ids, "id", "left_semi"),
+                               lambda a, b: np.array([float(x == y) for x, y in zip(a, b)]), 0.8)
+    assert {tuple(r) for r in roots.collect()} == {(2, 2), (3, 2)}
+
+
 def test_vectors_against_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.standard_normal((30, 16))
