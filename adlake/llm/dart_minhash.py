@@ -13,6 +13,7 @@ from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from adlake.llm.hashing import Layout, mix, numbered, overlap, slices, unit, word_shingles
@@ -76,6 +77,7 @@ def list_column(values: np.ndarray, filled: np.ndarray) -> pa.Array:
 
 def _signed(size: int, bands: int, rows: int):
     def run(batches):
+        at = TaskContext.get().partitionId() << 33
         for batch in batches:
             texts = batch["text"].to_pylist()
             for s, e in slices(texts):
@@ -86,9 +88,10 @@ def _signed(size: int, bands: int, rows: int):
                 digest = [md5(t.encode("utf-8", "surrogatepass")).digest() if t else None for t in part]
                 sketch = [x.tobytes() for x in (marks & _U(255)).astype(np.uint8)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(s, e - s), pa.array(digest, pa.binary()),
+                    [pa.array(np.arange(at, at + len(part))), batch["doc_id"].slice(s, e - s), pa.array(digest, pa.binary()),
                      list_column(band_hashes(marks, bands), filled), pa.array(sketch, pa.binary())],
-                    ["doc_id", "digest", "bands", "sketch"])
+                    ["row", "doc_id", "digest", "bands", "sketch"])
+                at += len(part)
     return run
 
 
@@ -100,6 +103,41 @@ def weighted_similarity(left: list, right: list) -> np.ndarray:
     return np.concatenate(out)
 
 
+def _digest():
+    """The digest that ``_signed`` gives a text, as a column; null for a null or empty text."""
+    return F.when(F.col("text") != "", F.unhex(F.md5("text")))
+
+
+def _classes(docs: DataFrame, threshold: float) -> DataFrame:
+    """(doc_id, digest, component_id, copies, kept) of every row; ``digest`` is null for a null or empty text."""
+    prepare(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = store(docs.mapInArrow(_signed(SHINGLE_WORDS, BANDS, ROWS),
+                                 "row long, doc_id long, digest binary, bands array<long>, sketch binary"), "signatures")
+    # a text is known by the number of one of its rows, as different texts may share their smallest doc_id
+    texts = store(rows.filter("doc_id is not null and digest is not null").groupBy("digest").agg(
+        F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("copies")).select(
+        "digest", F.col("first.row").alias("id"), F.col("first.doc_id").alias("doc_id"), "copies"), "texts")
+    nodes = store(rows.withColumnRenamed("row", "id").join(texts.select("id"), "id", "left_semi").select("id", "bands", "sketch"), "nodes")
+
+    def content(ids: DataFrame) -> DataFrame:
+        wanted = texts.join(ids, "id", "left_semi").select("doc_id", "digest", "id")
+        return docs.withColumn("digest", _digest()).join(wanted, ["doc_id", "digest"]).select("id", "text").dropDuplicates(["id"])
+
+    roots = similar_components(nodes, content, weighted_similarity, threshold)
+    discard(nodes)
+    linked = texts.join(roots, "id").select("id", "root", "doc_id")
+    heads = linked.groupBy("root").agg(F.min(F.struct("doc_id", "id")).alias("head"))
+    heads = linked.join(heads, "root").select("id", "head")
+    classes = texts.join(heads, "id", "left").select(
+        "digest", "copies", F.coalesce("head.doc_id", "doc_id").alias("component_id"), F.coalesce(F.col("head.id") == F.col("id"), F.lit(True)).alias("stands"))
+    out = rows.select("doc_id", "digest").join(classes, "digest", "left")
+    alone = F.col("doc_id").isNull() | F.col("component_id").isNull()
+    return out.select("doc_id", "digest", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+                      F.coalesce("copies", F.lit(1)).alias("copies"),
+                      (alone | (F.col("stands") & (F.col("doc_id") == F.col("component_id")))).alias("kept"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Class of near-duplicates of every document: (doc_id, component_id, copies, kept).
 
@@ -111,24 +149,7 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     doc_id is always kept.  Rows that repeat a doc_id are each classed by their
     own text.  Other columns are ignored.
     """
-    prepare(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = store(docs.mapInArrow(_signed(SHINGLE_WORDS, BANDS, ROWS),
-                                 "doc_id long, digest binary, bands array<long>, sketch binary"), "signatures")
-    texts = store(rows.filter("doc_id is not null and digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies")), "texts")
-    nodes = store(rows.withColumnRenamed("doc_id", "id").join(texts, ["digest", "id"]).select("id", "bands", "sketch"), "nodes")
-
-    def content(ids: DataFrame) -> DataFrame:
-        return docs.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi")
-
-    roots = similar_components(nodes, content, weighted_similarity, threshold)
-    discard(nodes)
-    classes = texts.join(roots, "id", "left").select("digest", "copies", F.coalesce("root", "id").alias("component_id"))
-    out = rows.select("doc_id", "digest").join(classes, "digest", "left").select(
-        "doc_id", F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component_id")), "doc_id").alias("component_id"),
-        F.coalesce("copies", F.lit(1)).alias("copies"))
-    return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return _classes(docs, threshold).drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -136,9 +157,12 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> Data
 
     A row that occurs several times, doc_id and text alike, stays once.
     """
-    classes = store(near_duplicates(docs, threshold), "classes")
-    gone = classes.filter("not kept").select("doc_id")
-    twice = classes.filter("kept and doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    single = docs.join(gone.union(twice).distinct(), "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.join(twice, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    key = ["_id", "_digest"]
+    classes = store(_classes(docs, threshold).filter("doc_id is not null").select(
+        F.col("doc_id").alias("_id"), F.coalesce("digest", F.lit(b"")).alias("_digest"), "kept"), "classes")
+    gone = classes.filter("not kept").select(key)
+    twice = classes.filter("kept").groupBy(key).count().filter("count > 1").select(key)
+    keyed = docs.select("*", F.col("doc_id").cast("long").alias("_id"), F.coalesce(_digest(), F.lit(b"")).alias("_digest"))
+    single = keyed.join(gone.union(twice).distinct(), key, "left_anti").select(*docs.columns)
+    repeated = keyed.join(twice, key, "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
     return single.union(repeated)

@@ -111,6 +111,15 @@ def test_similar_pair_with_unlike_sketches(spark):
     assert {tuple(r) for r in roots.collect()} == {(2, 2), (3, 2)}
 
 
+def test_near_duplicates_of_texts_that_share_an_id(spark):
+    draw = random.Random(6)
+    a, b, c = (words(draw, 80) for _ in range(3))
+    for rows, want in (([(3, b), (7, a), (7, b)], [(3, b), (7, a)]),
+                       ([(5, c + " end"), (7, a), (7, c), (7, a)], [(5, c + " end"), (7, a)])):
+        left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert sorted(map(tuple, left.collect())) == want
+
+
 def test_vectors_against_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.standard_normal((30, 16))
