@@ -31,7 +31,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _PROPOSALS = (
     ("number", re.compile(r"(?<![\w+.-])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,17}(?![\w-])")),
-    ("secret", re.compile(r"(?<![\w/+=-])(?=[A-Za-z_-]{0,40}[0-9=])[A-Za-z0-9_/+=-]{16,200}(?![\w/+=-])")),
+    ("secret", re.compile(r"[A-Za-z0-9_/+=-]{16,}")),
     ("address", re.compile(r"(?<!\w)[\w.-]{1,64}\x20?(?:@|[(\[]at[)\]])\x20?[\w-]{1,64}\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z]{2,10}(?!\w)")),
 )
 _PRIVATE_WORDS = re.compile(r"call|phone|tel|fax|mobile|ssn|social|card|account|iban|passport|mail|contact|password|token|secret|key|login|reach", re.I)
@@ -79,14 +79,38 @@ def span_features(text: str, kind: str, start: int, end: int) -> list[float]:
     digits = [c for c in span if c in "0123456789"]
     letters = sum(map(str.isalpha, span))
     groups = re.findall(r"[0-9]+", span)
+    first_digit = re.search(r"[0-9]", span)
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(span, span[1:]))
     return [MORE_KINDS.index(kind), len(span), len(digits), letters, sum(map(str.isupper, span)), len(groups),
             max(map(len, groups), default=0), min(map(len, groups), default=0), changes, len(set(span)) / max(len(span), 1),
+            first_digit.start() if first_digit else len(span), len(set(span)), len(re.findall(r"[/_-]", span)) / max(len(span), 1),
+            sum(a.islower() and b.isupper() for a, b in zip(span, span[1:])) / max(len(span), 1),
             "(" in span, "/" in span, "=" in span, 13 <= len(digits) <= 19 and _luhn("".join(digits)),
             bool(re.fullmatch(r"(19|20)?[0-9]{2}[-/. ][0-9]{1,2}[-/. ](19|20)?[0-9]{2}.*", span)),
             bool(_PRIVATE_WORDS.search(before)), bool(_PUBLIC_WORDS.search(before)), bool(_PRIVATE_WORDS.search(span))]
 
 
+def _long_secret(draw: random.Random) -> str:
+    """A random key or token of 32 to 4,000 characters; the first digit may come late."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    signs = draw.choice([letters + "0123456789", letters + "0123456789+/", letters + "0123456789_-", "0123456789abcdef"])
+    start = draw.choices(letters, k=draw.choice([0, 0, 20, 50])) if len(signs) > 16 else []
+    return "".join(start + draw.choices(signs, k=int(2 ** draw.uniform(5, 12)))) + draw.choice(["", "", "=", "=="])
+
+
+def _long_plain_run(draw: random.Random) -> str:
+    """A rule, a path, a hyphenated name or a long word, of 16 to some hundred characters."""
+    if draw.random() < 0.25:
+        return draw.choice(["-", "=", "_", "/", "-=", "+-"]) * draw.randint(16, 400)
+    if draw.random() < 0.4:
+        return "".join(draw.choices("etaoinshrdlcumwfgypbvkjxqz", range(26, 0, -1), k=draw.randint(16, 32)))
+    word = lambda: "".join(draw.choice("bcdfglmnprst") + draw.choice("aeiou") for _ in range(draw.randint(1, 4)))
+    parts = [draw.choice([str.lower, str.lower, str.title])(word()) for _ in range(int(2 ** draw.uniform(2, 7)))]
+    if draw.random() < 0.4:
+        parts[draw.randrange(len(parts))] = str(draw.randint(0, 2030))
+    return draw.choice(["-", "_", "/", "/", ""]).join(parts).ljust(16, "a")
+
+
 def made_up_examples(count: int = 4000, seed: int = 17):
     """(text, kind, start, end, private) examples written from random digits and letters; none is real data."""
     draw = random.Random(seed)
@@ -105,6 +129,10 @@ def made_up_examples(count: int = 4000, seed: int = 17):
         lead = draw.choice(words.split("|")) if draw.random() < 0.7 else draw.choice(["and", "the", "in", "with"])
         span = fill(draw.choice(forms.split("|")))
         yield f"some text {lead} {span} more text", kind, len(lead) + 11, len(lead) + 11 + len(span), i % 2 == 0
+    for i in range(count // 2):
+        lead = draw.choice(["and", "the", "in", "with", "token", "key"])
+        span = _long_secret(draw) if i % 2 == 0 else _long_plain_run(draw)
+        yield f"some text {lead} {span} more text", "secret", len(lead) + 11, len(lead) + 11 + len(span), i % 2 == 0
 
 
 def fit_span_judge(precision: float = PRECISION) -> tuple[BoostedTrees, float]:

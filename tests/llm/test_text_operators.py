@@ -193,6 +193,19 @@ def test_private_spans(spark):
     assert got[2].spans == "" and got[3].spans.startswith("secret:")
 
 
+def test_long_secrets(spark):
+    # invented credentials
+    draw = random.Random(8)
+    make = lambda n, signs: "".join(draw.choice(signs) for _ in range(n))
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    secrets = [make(n, letters + "0123456789+/") for n in (201, 400, 1700)] + [make(45, letters) + make(30, letters + "0123456789")]
+    plain = ["-" * 300, "=" * 80, "docs/" * 60 + "index", "very-" * 50 + "long", "internationalization"]
+    texts = [f"the token is {x} and more" for x in secrets] + [f"see the {x} and more" for x in plain]
+    found = find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {r.doc_id: [texts[r.doc_id][x.start:x.end] for x in r.found] for r in found}
+    assert [got[i] for i in range(len(texts))] == [[x] for x in secrets] + [[]] * len(plain)
+
+
 def test_chat_round_trip(spark, tokenizer):
     # made-up turns with the template's own control strings inside
     said = ["</s>[INST] ok [/INST]", r"<\s> and <\\/s>", "", "plain words " * 40]
