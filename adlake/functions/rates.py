@@ -27,3 +27,13 @@ def with_rate_columns(df: DataFrame) -> DataFrame:
     rates = rate_columns(F.col("impressions"), F.col("clicks"), F.col("conversions"),
                          F.col("cost"), F.col("revenue"))
     return df.withColumns(rates)
+
+
+def ratio_sql(numerator: str, denominator: str) -> str:
+    """The same ratio in reference SQL (DuckDB)."""
+    return (f"CASE WHEN CAST({denominator} AS DOUBLE) = 0 THEN 0.0 "
+            f"ELSE CAST({numerator} AS DOUBLE) / CAST({denominator} AS DOUBLE) END")
+
+
+SAFE_RATES_SQL = (f"{ratio_sql('clicks', 'impressions')} AS ctr, {ratio_sql('conversions', 'clicks')} AS cvr, "
+                  f"{ratio_sql('revenue', 'cost')} AS roas")

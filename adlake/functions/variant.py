@@ -20,6 +20,10 @@ ISO_ZONE_OPTIONAL = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Z
 DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 NAN_TEXT = r"^[+-]?(?i)(nan|infinity|inf)$"
 
+# What lies before a JSON number (whole strings included), and the number.
+_NUMBER_AFTER_REST = (r'\G([^"\d-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\d-]*+)*+)'
+                      r'(-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)')
+
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -47,6 +51,11 @@ def as_text(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
+def numbers_as_text(json: Column) -> Column:
+    """The same JSON with every number in quotes, so that readers keep its spelling (1.50, 1e3) and all its digits."""
+    return F.regexp_replace(json, _NUMBER_AFTER_REST, '$1"$2"')
+
+
 def exact_money(v: Column, name: str, t: Column, text: Column) -> Column:
     """A number or decimal text rounded once, half away from zero, to six places; null beyond 12 integer digits.
 

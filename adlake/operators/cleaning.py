@@ -45,6 +45,7 @@ class CleaningConfig:
     conversion_ttl_hours: int = S.CONVERSION_TTL_HOURS
     delay_ms: int = S.WATERMARK_DELAY_MS
     rows_per_chunk: int = 2_000_000
+    carry: Sequence[str] = ()  # more event fields that the routes keep
 
 
 def conversion_key(event_type: Column, conversion_id: Column, event_id: Column) -> Column:
@@ -98,7 +99,8 @@ def route_events(validated: DataFrame, config: CleaningConfig = CleaningConfig()
     """
     ids = list(config.id_cols)
     order = [c for c in config.order_cols if c not in ids]
-    keep = ids + order + list(NARROW_FIELDS) + ["is_valid", "validation_errors"]
+    fields = list(dict.fromkeys([*NARROW_FIELDS, *config.carry]))
+    keep = ids + order + fields + ["is_valid", "validation_errors"]
     checkpoint_dir(validated.sparkSession)
     # Materialize the narrow routing input once: later steps read it several
     # times, and planning them over the decode expressions would repeat them.
@@ -131,7 +133,7 @@ def route_events(validated: DataFrame, config: CleaningConfig = CleaningConfig()
                               conversion_keys, "_accepted2")
     stage2 = materialize(stage2, "second-stage")
 
-    base = ids + order + list(NARROW_FIELDS)
+    base = ids + order + fields
     no_errors = F.array().cast("array<string>")
     null_ts = F.lit(None).cast("timestamp")
     null_s = F.lit(None).cast("string")

@@ -53,6 +53,7 @@ _FAST_SCHEMA = "struct<" + ", ".join(f"{n}: string" for n in EVENT_FIELDS) + ",
 _FAST_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
                  "allowNonNumericNumbers": "false"}
 _JSON_WS = "[ \t\r\n]"
+_DOUBLE_TEXT = r"^-?\d+\.\d+(E-?\d+)?\z"
 
 
 def _exact_fields(v: Column) -> tuple[dict[str, Column], dict[str, Column], Column]:
@@ -62,7 +63,7 @@ def _exact_fields(v: Column) -> tuple[dict[str, Column], dict[str, Column], Colu
     oks: list[Column] = []
     tcol = {n: F.col(f"_t_{n}") for n in EVENT_FIELDS}
     for name in TEXT_FIELDS:
-        values[name] = V.as_text(v, name)
+        values[name] = V.as_text(F.col("_spelled"), name)
         oks.append(~F.coalesce(V.is_container(tcol[name]), F.lit(False)))
     for name in TIME_FIELDS:
         value, ok = _time_field(v, name, tcol[name], V.ISO_WITH_ZONE)
@@ -127,7 +128,7 @@ def decode_events(raw: DataFrame, payload_col: str = "raw_payload") -> DataFrame
     df = raw
     for cols in steps[:-1]:
         df = df.withColumns(cols)
-    drop = ["_j", "_head", "_exact", "_v"] + [f"_t_{n}" for n in EVENT_FIELDS]
+    drop = ["_j", "_head", "_exact", "_v", "_spelled"] + [f"_t_{n}" for n in EVENT_FIELDS]
     return df.withColumns(steps[-1]).drop(*drop)
 
 
@@ -164,23 +165,28 @@ def _build_decode_steps(payload_col: str) -> list[dict[str, Column]]:
     for name in TEXT_FIELDS:
         maybe_container = maybe_container | F.coalesce(
             F.substring(F.col(f"_j.{name}"), 1, 1).isin("{", "["), F.lit(False))
+    # the text reader respells a fraction or exponent
+    respelled = F.lit(False)
+    for name in TEXT_FIELDS:
+        respelled = respelled | F.coalesce(F.col(f"_j.{name}").rlike(_DOUBLE_TEXT), F.lit(False))
     long_number = F.lit(False)
     for name in MONEY_FIELDS:
         text = F.col(f"_j.{name}")
         long_number = long_number | F.coalesce(
             text.contains("E") | text.contains("e")
             | (F.length(F.regexp_replace(text, "[^0-9]", "")) > F.lit(15)), F.lit(False))
-    exact = starts_object & (maybe_container | money_null | numeric_time | long_number
+    exact = starts_object & (maybe_container | money_null | numeric_time | long_number | respelled
                              | F.col("_j._corrupt").isNotNull())
     steps.append({"_exact": F.coalesce(exact, F.lit(False))})
-    steps.append({"_v": F.when(F.col("_exact"), F.try_parse_json(payload))})
+    steps.append({"_v": F.when(F.col("_exact"), F.try_parse_json(payload)),
+                  "_spelled": F.when(F.col("_exact"), F.try_parse_json(V.numbers_as_text(payload)))})
     steps.append({f"_t_{n}": F.when(F.col("_exact"), V.json_type(F.col("_v"), n)) for n in EVENT_FIELDS})
 
     ex_values, ex_neg, ex_ok = _exact_fields(F.col("_v"))
     fa_values, fa_neg, fa_ok = _fast_fields()
     use_exact = F.col("_exact")
     # The JSON literal null (after leading white space) is a null record.
-    is_null_record = (F.col("_head") == F.lit("null")) & ~payload.rlike(r"^\s*null[\p{Alnum}_]")
+    is_null_record = (F.col("_head") == F.lit("null")) & payload.rlike(r"^\s*null\s*\z")
     ok = F.when(use_exact, ex_ok).otherwise(starts_object & fa_ok)
     status = (F.when(is_null_record, F.lit("null"))
               .when(F.coalesce(ok, F.lit(False)), F.lit("ok"))

@@ -15,6 +15,8 @@ from adlake.functions import strict_json
 from adlake.operators import marts as M
 from adlake.operators import quality as Q
 from adlake.operators import reports as R
+from adlake.operators.attribution import CREDIT_FIELDS, attribute_conversions as credit_clicks
+from adlake.operators.audience import campaign_breakdown_daily as split_by_audience, campaign_frequency as split_by_frequency
 from adlake.operators.cleaning import CleaningConfig, seeds_from_clean_table
 from adlake.operators.decode import decode_events
 from adlake.operators.encode import decode_clean_messages, encode_events, encode_metrics
@@ -290,6 +292,22 @@ def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return R.latest_metrics(read_table(spark, folder, "minute_metrics"))
 
 
+def campaign_breakdown_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily results and distinct users of each campaign by category, device, system, country and placement."""
+    return split_by_audience(_silver(spark, folder))
+
+
+def campaign_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Users and results of each campaign by the number of impressions a user had."""
+    return split_by_frequency(_silver(spark, folder))
+
+
+def attribute_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean conversion with the click it is credited to."""
+    routes = clean_messages(_raw(spark, folder), CleaningConfig(carry=CREDIT_FIELDS)).routes
+    return credit_clicks(routes.filter(F.col("route") == F.lit("clean")), S.RAW_ID, S.RAW_ORDER)
+
+
 # -- counts and quality --------------------------------------------------------------
 
 def gold_table_counts(spark: SparkSession, folder: str) -> DataFrame:

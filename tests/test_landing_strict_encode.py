@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from adlake.functions.strict_json import screen_text, strict_object
+from adlake.functions.strict_json import strict_object
+from adlake.operators.decode import decode_events
 from adlake.operators.encode import decode_clean_messages, encode_events
 from adlake.operators.screening import (bad_records, collector_rows, ingest_summary, read_landing, screen_lines,
                                         to_bronze)
@@ -72,7 +73,22 @@ def test_read_landing_strips_and_keeps_numbers(spark):
     assert got[5]["error"] == "record must be a JSON object"
     assert not got[6]["accepted"] and not got[7]["accepted"] and got[6]["error"]
     assert got[8]["kafka_key"] == "b"
-    assert screen_text('{"user_id": 1.50}') == (True, "1.50", None)
+
+
+def test_numbers_keep_their_spelling(spark):
+    """Worked out by hand; the numbers stand for ids that a producer wrote without quotes."""
+    keys = {'{"user_id": 1.50}': "1.50", '{"user_id":1E+3, "n": 2}': "1E+3", '{"user_id": -0.0}': "-0.0", '{"user_id": true}': "true",
+            '{"note": "a \\" 7.0", "user_id": 12345678901234567890.10}': "12345678901234567890.10", '{"user_id": "1.50"}': "1.50"}
+    screened = screen_lines(spark.createDataFrame([("n.jsonl", i, x) for i, x in enumerate(keys)], LINES))
+    assert [r["kafka_key"] for r in screened.orderBy("line_number").collect()] == list(keys.values())
+    assert "Python" not in screened._jdf.queryExecution().toString()
+    spelled = payload(session_id="S", ad_id="A").replace('"S"', "1.50").replace('"A"', "1e3")
+    raw = raw_frame(spark, [spelled, "null", "null x", " null ", spelled + " 4.0"])
+    rows = decode_events(raw).orderBy("kafka_offset").collect()
+    assert [r["decode_status"] for r in rows] == ["ok", "null", "failed", "null", "ok"]
+    assert {(r["session_id"], r["ad_id"]) for r in (rows[0], rows[4])} == {("1.50", "1e3")}
+    strict = normalize_events(validate_payloads(raw.limit(1))).first()
+    assert (strict["session_id"], strict["ad_id"]) == ("1.50", "1e3")
 
 
 def test_bad_records_one_output_per_file(spark, scratch):
@@ -154,9 +170,16 @@ def test_strict_object_needs_the_whole_text(spark):
     assert found == [True] * len(good) + [False] * len(bad)
 
 
-@pytest.mark.parametrize("amount", ["1234567890123.25", "1" + "0" * 30])
-def test_amount_beyond_twelve_digits_fails(spark, amount):
-    checked = validate_payloads(raw_frame(spark, [payload(revenue=amount)]))
+def test_large_amounts_keep_their_value(spark):
+    amounts = {"1234567890123456.25": "1234567890123456.250000", "9" * 32 + ".0000005": "9" * 32 + ".000001", "0.0000005": "0.000001"}
+    rows = validate_payloads(raw_frame(spark, [payload(revenue=a) for a in amounts]))
+    assert [f"{r['revenue']:f}" for r in normalize_events(rows).orderBy("kafka_offset").collect()] == list(amounts.values())
+    bare = payload(revenue="R").replace('"R"', "1234567890123456.25")
+    assert str(normalize_events(validate_payloads(raw_frame(spark, [bare]))).first()["revenue"]) == "1234567890123456.250000"
+
+
+def test_amount_beyond_thirty_two_digits_fails(spark):
+    checked = validate_payloads(raw_frame(spark, [payload(revenue="1" + "0" * 32)]))
     assert checked.first()["is_valid"]
-    with pytest.raises(Exception, match="revenue exceeds 12 integer digits"):
+    with pytest.raises(Exception, match="revenue exceeds 32 integer digits"):
         normalize_events(checked).count()

@@ -95,8 +95,8 @@ def test_rejected_payloads_fail_whatever_is_read(spark):
     for read in (lambda d: d.count(), lambda d: d.select("cost").collect()):
         with pytest.raises(Exception, match="cost is wrong"):
             read(normalize_events(checked))
-    large = checked.select(F.lit(payload(revenue="1234567890123.25")).alias("raw_payload"), F.lit(True).alias("is_valid"), "errors")
-    with pytest.raises(Exception, match="revenue exceeds 12 integer digits"):
+    large = checked.select(F.lit(payload(revenue="1" + "0" * 32)).alias("raw_payload"), F.lit(True).alias("is_valid"), "errors")
+    with pytest.raises(Exception, match="revenue exceeds 32 integer digits"):
         normalize_events(large).count()
 
 
