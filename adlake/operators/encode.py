@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from adlake.schemas import EVENT_FIELDS, EVENT_SCHEMA
@@ -13,10 +15,14 @@ METRIC_MESSAGE_FIELDS = ("window_start", "window_end", "campaign_id", "advertise
                          "clicks", "conversions", "ctr", "cvr", "cost", "revenue", "roas")
 
 
-def encode_events(clean: DataFrame) -> DataFrame:
-    """``(event_id, key, value)``: key the user id, value the 19 typed fields as JSON."""
+def encode_events(clean: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
+    """``(event_id, key, value)``: key the user id, value the 19 typed fields as JSON.
+
+    ``headers`` are columns that travel beside the value, such as the position
+    of the source message.
+    """
     value = F.to_json(F.struct(*[F.col(c) for c in EVENT_FIELDS]), JSON_OPTIONS)
-    return clean.select("event_id", F.col("user_id").alias("key"), value.alias("value"))
+    return clean.select(*headers, "event_id", F.col("user_id").alias("key"), value.alias("value"))
 
 
 def encode_metrics(metrics: DataFrame) -> DataFrame:
@@ -26,15 +32,15 @@ def encode_metrics(metrics: DataFrame) -> DataFrame:
     return metrics.select("window_start", "campaign_id", "advertiser_id", key.alias("key"), value.alias("value"))
 
 
-def decode_clean_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
+def decode_clean_messages(messages: DataFrame, value_col: str = "value", headers: Sequence[str] = ()) -> DataFrame:
     """Typed events from clean-topic values, without revalidation.
 
     ``from_json`` runs in FAILFAST mode: an undecodable message fails the job
     instead of being skipped.
     """
     opts = {"mode": "FAILFAST", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'"}
-    parsed = messages.select(F.from_json(F.col(value_col).cast("string"), EVENT_SCHEMA, opts).alias("_e"))
-    return parsed.select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_FIELDS])
+    parsed = messages.select(*headers, F.from_json(F.col(value_col).cast("string"), EVENT_SCHEMA, opts).alias("_e"))
+    return parsed.select(*headers, *[F.col(f"_e.{c}").alias(c) for c in EVENT_FIELDS])
 
 
 def as_kafka_record(df: DataFrame, key_col: str = "key", value_col: str = "value") -> DataFrame:

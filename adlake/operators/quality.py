@@ -131,20 +131,24 @@ CONSTRAINT_RULES = ("required_not_null", "event_type_allowed", "cost_non_negativ
                     "conversion_id_required", "event_id_unique", "conversion_id_unique")
 
 
-def constraint_violations(rows: DataFrame) -> DataFrame:
-    """``(rule, violations)`` for the clean table's rules over ``rows``.
-
-    Uniqueness rules count every row whose non-null key occurs more than once.
-    """
+def row_rules() -> dict[str, Column]:
+    """The clean table's rules on single rows: rule name and the test of a breaking row."""
     required = list(IDENTITY_FIELDS) + ["cost", "revenue", "raw_payload"]
-    preds = {
+    return {
         "required_not_null": _any([F.col(c).isNull() for c in required]),
         "event_type_allowed": F.col("event_type").isNotNull() & ~F.col("event_type").isin(*EVENT_TYPES),
         "cost_non_negative": F.col("cost") < 0,
         "revenue_non_negative": F.col("revenue") < 0,
         "conversion_id_required": (F.col("event_type") == F.lit("conversion")) & F.col("conversion_id").isNull(),
     }
-    scan = _unpivot_counts(rows, preds).withColumnRenamed("check_name", "rule")
+
+
+def constraint_violations(rows: DataFrame) -> DataFrame:
+    """``(rule, violations)`` for the clean table's rules over ``rows``.
+
+    Uniqueness rules count every row whose non-null key occurs more than once.
+    """
+    scan = _unpivot_counts(rows, row_rules()).withColumnRenamed("check_name", "rule")
 
     def unique_rule(key: str, rule: str) -> DataFrame:
         n = (rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -155,6 +159,24 @@ def constraint_violations(rows: DataFrame) -> DataFrame:
         unique_rule("conversion_id", "conversion_id_unique"))
 
 
+def with_broken_rule(rows: DataFrame, order_cols, stored: DataFrame | None = None) -> DataFrame:
+    """Add ``broken_rule``: the clean-table rule that keeps a row out, else null.
+
+    ``rows`` hold each event id once.  Of rows that share a conversion id the
+    table takes the first to arrive, and none when ``stored`` has the id.
+    """
+    rule = F.coalesce(*[F.when(F.coalesce(broken, F.lit(False)), F.lit(name)) for name, broken in row_rules().items()])
+    ruled = rows.withColumn("broken_rule", rule)
+    keyed = ruled.filter("broken_rule is null and conversion_id is not null").select("event_id", "conversion_id", F.struct(*order_cols).alias("_at"))
+    first = keyed.groupBy("conversion_id").agg(F.min(F.struct("_at", "event_id")).alias("_first"))
+    repeats = keyed.join(first, "conversion_id").filter("event_id != _first.event_id").select("event_id")
+    if stored is not None:
+        known = stored.filter("conversion_id is not null").select("conversion_id")
+        repeats = repeats.union(keyed.join(known, "conversion_id", "left_semi").select("event_id")).distinct()
+    ruled = ruled.join(repeats.withColumn("_repeat", F.lit("conversion_id_unique")), "event_id", "left")
+    return ruled.withColumn("broken_rule", F.coalesce("broken_rule", "_repeat")).drop("_repeat")
+
+
 class ConstraintViolation(Exception):
     """Raised before any row is written when a clean-table rule breaks."""
 

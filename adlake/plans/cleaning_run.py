@@ -71,8 +71,8 @@ class CleaningRun:
     def duplicate_rows(self) -> DataFrame:
         return self.wide("duplicate").select(*self.ids, *DUPLICATE_COLUMNS)
 
-    def clean_rows(self, existing: DataFrame | None = None) -> DataFrame:
-        """Clean events to append: first arrival per event id, none already stored.
+    def first_clean(self, existing: DataFrame | None = None) -> DataFrame:
+        """Whole clean messages: first arrival per event id, none whose event id is already stored.
 
         Several clean messages share an event id only after its time-to-live,
         so the per-id window holds a handful of rows.
@@ -80,10 +80,14 @@ class CleaningRun:
         clean = self.wide("clean")
         order = [F.col(c) for c in self.config.order_cols]
         first = Window.partitionBy("event_id").orderBy(*order)
-        clean = clean.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1)
+        clean = clean.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1).drop("_n")
         if existing is not None:
             clean = clean.join(existing.select("event_id"), "event_id", "left_anti")
-        return clean.select(*CLEAN_COLUMNS)
+        return clean
+
+    def clean_rows(self, existing: DataFrame | None = None) -> DataFrame:
+        """Clean events to append."""
+        return self.first_clean(existing).select(*CLEAN_COLUMNS)
 
 
 def decode_and_validate(raw: DataFrame, payload_col: str = "raw_payload") -> DataFrame:

@@ -7,6 +7,7 @@ returns its result as a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -30,8 +31,9 @@ from adlake.operators.versions import (ADVERTISER_KEY, DAILY_KEY, HOURLY_KEY, MI
                                        for_metric_date as restrict_date, latest_version as newest)
 from adlake.operators.watermark import route_late as mark_late, with_watermark as add_watermark
 from adlake.plans.cleaning_run import INVALID_COLUMNS, ROUTE_OUTPUT, CleaningRun, clean_messages, route_validated
-from adlake.plans.jobs import run_collector
+from adlake.plans.jobs import run_collector, run_raw_to_marts
 from adlake.plans.routed_tables import write_routed_tables
+from adlake.plans.stored_reports import erase_users, replay_late_events as add_late_events, stored_reports
 from adlake.session import new_folder
 from adlake.sinks import tables as T
 from adlake.sources.tables import read_table
@@ -96,7 +98,7 @@ def late_raw_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def _write_routes(spark: SparkSession, run: CleaningRun, held: DataFrame | None = None, out: str | None = None) -> DataFrame:
     """Write a run's tables into a new folder; return its routes as stored."""
-    return write_routed_tables(spark, run, out or new_folder(spark, "cleaning"), 0, held, fail_on_refusal=False)
+    return write_routed_tables(spark, run, out or new_folder(spark, "cleaning"), 0, held)
 
 
 def clean_ad_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,6 +276,27 @@ def raw_to_marts(spark: SparkSession, folder: str) -> DataFrame:
     return M.tag_mart(minutes, "minute").unionByName(_stored_marts(spark, paths))
 
 
+def _lake(spark: SparkSession, folder: str) -> str:
+    """A new folder with the tables of one run over all raw messages."""
+    out = new_folder(spark, "lake")
+    run_raw_to_marts(spark, _raw(spark, folder), out, 0)
+    return out
+
+
+def replay_late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report after late events were counted too."""
+    out = _lake(spark, folder)
+    add_late_events(spark, out)
+    return stored_reports(spark, out)
+
+
+def erase_user(spark: SparkSession, folder: str, user_ids: Sequence[str] = ("u-bot-000042",)) -> DataFrame:
+    """Every report after the events of the given users were deleted."""
+    out = _lake(spark, folder)
+    erase_users(spark, out, spark.createDataFrame([(u,) for u in user_ids], "user_id string"))
+    return stored_reports(spark, out)
+
+
 def mart_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return M.mart_consistency(read_table(spark, folder, "minute_metrics"),
                               read_table(spark, folder, "hourly_metrics"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -38,16 +39,47 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
     return reader.option("mergeSchema", "true").parquet(path)
 
 
-def append_batch(df: DataFrame, table_path: str, batch_id: int) -> DataFrame:
+def append_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: str | None = None) -> DataFrame:
     """Write one batch's rows as the table's ``batch_id`` partition, replacing any earlier attempt.
 
     Returns the rows as stored.
     """
     folder = os.path.join(table_path, f"batch_id={int(batch_id)}")
-    df.write.mode("overwrite").parquet(folder)
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def replace_partitions(rows: DataFrame, table_path: str, keys: Sequence[str], old: Sequence[tuple]) -> None:
+    """Replace the partitions ``old`` (values of the partition columns ``keys``) with ``rows``.
+
+    One dynamic overwrite replaces those that still have rows; the others,
+    which it would leave as they were, are emptied.  ``rows`` may come from the
+    table itself: they are stored before anything is replaced.
+    """
+    rows = materialize(rows, "replacement")
+    left = {tuple(r) for r in rows.select(*keys).distinct().collect()}  # as many as touched partitions
+    if left:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table_path)
+    for values in set(map(tuple, old)) - left:
+        folder = os.path.join(table_path, *(f"{k}={v}" for k, v in zip(keys, values)))
+        rows.drop(*keys).limit(0).write.mode("overwrite").parquet(folder)
+
+
+def delete_rows(spark: SparkSession, table_path: str, doomed: DataFrame, column: str, keys: Sequence[str] = ("batch_id",)) -> None:
+    """Delete the rows whose ``column`` equals a value of ``doomed`` (one column); only partitions that hold such rows are rewritten."""
+    table = read_if_exists(spark, table_path)
+    if table is None:
+        return
+    values = doomed.toDF(column)
+    old = [tuple(r) for r in table.join(values, column, "left_semi").select(*keys).distinct().collect()]
+    if old:
+        for i, key in enumerate(keys):
+            table = table.filter(F.col(key).isin(list({p[i] for p in old})))
+        kept = table.join(values, column, "left_anti").select(*table.columns)
+        replace_partitions(kept, table_path, keys, old)
+
+
 def write_clean(spark: SparkSession, rows: DataFrame, table_path: str, batch_id: int,
                 held: DataFrame | None = None) -> DataFrame:
     """Append clean rows whose ``event_id`` the table lacks; return the rows as stored.
@@ -87,7 +119,7 @@ def write_minutely(metrics: DataFrame, table_path: str, updated_at: dt.datetime
 
 def read_mart(spark: SparkSession, table_path: str, columns) -> DataFrame:
     """A stored mart; no rows when no date has been written yet."""
-    kinds = {"metric_date": "date", "window_start": "timestamp", "window_end": "timestamp", "campaign_id": "string",
+    kinds = {"metric_date": "date", "updated_at": "timestamp", "window_start": "timestamp", "window_end": "timestamp", "campaign_id": "string",
              "advertiser_id": "string", "ctr": "double", "cvr": "double", "roas": "double",
              "cost": MONEY.simpleString(), "revenue": MONEY.simpleString()}
     schema = ", ".join(f"{c} {kinds.get(c, 'bigint')}" for c in columns)
@@ -131,18 +163,17 @@ def rebuild_marts(spark: SparkSession, minute_metrics: DataFrame, metric_date: d
     overwrite_date(advertiser_from_daily(daily).withColumn("updated_at", stamp), advertiser_path, metric_date)
 
 
-def backfill_marts(minute_metrics: DataFrame, hourly_path: str, daily_path: str, advertiser_path: str) -> None:
-    """Rebuild all three marts for every date present, in one job per mart.
+def backfill_marts(minute_metrics: DataFrame, hourly_path: str, daily_path: str, advertiser_path: str,
+                   dates: Sequence[dt.date] = ()) -> None:
+    """Rebuild all three marts for every date of ``minute_metrics``, in one job per mart.
 
-    Dynamic partition overwrite replaces exactly the dates the minute table
-    has; dates without minute rows are untouched.
+    Those dates are replaced; others are untouched, except that ``dates``
+    without minute rows become empty.
     """
     from adlake.operators.marts import build_marts
     stamp = F.current_timestamp()
-    hourly, daily, advertiser = build_marts(minute_metrics, materialize_levels=True)
-    for rows, path in ((hourly, hourly_path), (daily, daily_path), (advertiser, advertiser_path)):
-        (rows.withColumn("updated_at", stamp).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("metric_date").parquet(path))
+    for rows, path in zip(build_marts(minute_metrics, materialize_levels=True), (hourly_path, daily_path, advertiser_path)):
+        replace_partitions(rows.withColumn("updated_at", stamp), path, ["metric_date"], [(d,) for d in dates])
 
 
 def write_bad_records(bad: DataFrame, out_path: str, run_id: str) -> DataFrame:

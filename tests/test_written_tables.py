@@ -76,10 +76,10 @@ def test_clean_table_refuses_a_conversion_it_holds(spark, scratch):
     with pytest.raises(ConstraintViolation, match="conversion_id_unique=1"):
         write_clean(spark, sale("second").clean_rows(), table, 2)
     assert [r["event_id"] for r in spark.read.parquet(table).collect()] == ["first"]
-    with pytest.warns(UserWarning, match="refused"):
-        routes = write_routed_tables(spark, sale("second"), f"{scratch}/other", 2,
-                                     held=spark.read.parquet(table), fail_on_refusal=False)
+    routes = write_routed_tables(spark, sale("second"), f"{scratch}/other", 2, held=spark.read.parquet(table))
     assert routes.first()["route"] == "clean"
+    refused = spark.read.parquet(f"{scratch}/other/silver_refused_events").collect()
+    assert [(r["event_id"], r["broken_rule"]) for r in refused] == [("second", "conversion_id_unique")]
 
 
 def test_stored_run_decodes_once(spark, folder):
