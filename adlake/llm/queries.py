@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlake.llm.dart_minhash import near_duplicates
 from adlake.llm.embedding_dedup import near_duplicate_vectors
+from adlake.llm.lexical_search import search_documents
 from adlake.llm.line_dedup import dedup_lines
 from adlake.llm.mixing import mix_sources
 from adlake.llm.packing import pack_documents
 from adlake.llm.private_data import find_private_data, span_digests
 from adlake.llm.quality_classifier import classify_quality
 from adlake.llm.quality_rules import score_quality
+from adlake.llm.token_counts import count_tokens
 from adlake.llm.toxicity import score_toxicity
 from adlake.llm.workers import read_documents
 
@@ -66,3 +68,13 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in the training sequences."""
     return pack_documents(read_documents(spark, folder), tokenizer_file())
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return search_documents(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document."""
+    return count_tokens(read_documents(spark, folder), tokenizer_file())
