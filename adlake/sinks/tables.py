@@ -125,7 +125,7 @@ def read_mart(spark: SparkSession, table_path: str, columns) -> DataFrame:
     schema = ", ".join(f"{c} {kinds.get(c, 'bigint')}" for c in columns)
     if not _exists(spark, table_path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table_path)
+    return spark.read.schema(schema).parquet(table_path).select(*columns)
 
 
 def overwrite_date(rows: DataFrame, table_path: str, metric_date: dt.date) -> None:
