@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from adlake.llm.hashing import Layout, mix, numbered, overlap, slices, unit, word_shingles
-from adlake.llm.similar import similar_components
+from adlake.llm.hashing import Layout, mix, numbered, slices, unit, word_shingles
+from adlake.llm.similar import similar_components, similarity
 from adlake.llm.workers import discard, prepare, store
 
 SHINGLE_WORDS = 5
@@ -86,21 +86,17 @@ def _signed(size: int, bands: int, rows: int):
                 marks = dart_signatures(*found, len(part), bands * rows)
                 filled = np.bincount(found[1], minlength=len(part)) > 0
                 digest = [md5(t.encode("utf-8", "surrogatepass")).digest() if t else None for t in part]
-                sketch = [x.tobytes() for x in (marks & _U(255)).astype(np.uint8)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(at, at + len(part))), batch["doc_id"].slice(s, e - s), pa.array(digest, pa.binary()),
-                     list_column(band_hashes(marks, bands), filled), pa.array(sketch, pa.binary())],
-                    ["row", "doc_id", "digest", "bands", "sketch"])
+                     list_column(band_hashes(marks, bands), filled)],
+                    ["row", "doc_id", "digest", "bands"])
                 at += len(part)
     return run
 
 
 def weighted_similarity(left: list, right: list) -> np.ndarray:
     """Exact weighted Jaccard similarity of the shingles of each pair of texts."""
-    out = [np.zeros(0)]
-    for s, e in slices([(a or "") + (b or "") for a, b in zip(left, right)]):
-        out.append(overlap(elements(left[s:e]), elements(right[s:e]), e - s))
-    return np.concatenate(out)
+    return similarity(elements, left, right)
 
 
 def _digest():
@@ -113,18 +109,18 @@ def _classes(docs: DataFrame, threshold: float) -> DataFrame:
     prepare(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = store(docs.mapInArrow(_signed(SHINGLE_WORDS, BANDS, ROWS),
-                                 "row long, doc_id long, digest binary, bands array<long>, sketch binary"), "signatures")
+                                 "row long, doc_id long, digest binary, bands array<long>"), "signatures")
     # a text is known by the number of one of its rows, as different texts may share their smallest doc_id
     texts = store(rows.filter("doc_id is not null and digest is not null").groupBy("digest").agg(
         F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("copies")).select(
         "digest", F.col("first.row").alias("id"), F.col("first.doc_id").alias("doc_id"), "copies"), "texts")
-    nodes = store(rows.withColumnRenamed("row", "id").join(texts.select("id"), "id", "left_semi").select("id", "bands", "sketch"), "nodes")
+    nodes = store(rows.withColumnRenamed("row", "id").join(texts.select("id"), "id", "left_semi").select("id", "bands"), "nodes")
 
     def content(ids: DataFrame) -> DataFrame:
         wanted = texts.join(ids, "id", "left_semi").select("doc_id", "digest", "id")
         return docs.withColumn("digest", _digest()).join(wanted, ["doc_id", "digest"]).select("id", "text").dropDuplicates(["id"])
 
-    roots = similar_components(nodes, content, weighted_similarity, threshold)
+    roots = similar_components(nodes, content, elements, threshold)
     discard(nodes)
     linked = texts.join(roots, "id").select("id", "root", "doc_id")
     heads = linked.groupBy("root").agg(F.min(F.struct("doc_id", "id")).alias("head"))

@@ -17,19 +17,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from adlake.llm.dart_minhash import band_hashes, list_column
-from adlake.llm.hashing import Layout, mix, overlap, slices
-from adlake.llm.similar import similar_components
+from adlake.llm.hashing import Layout, mix, slices
+from adlake.llm.similar import similar_components, similarity
 from adlake.llm.workers import discard, prepare, store
 
 SHINGLE_CHARS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 14, 5
+BANDS, ROWS = 24, 7
 
 _U = np.uint64
 
 
 def shingles(lines: list, size: int = SHINGLE_CHARS):
-    """(hash, line index) of the distinct character shingles of each line; a shorter line is one shingle."""
+    """(hash, line index) of the character shingles of each line; a shorter line is one shingle."""
     text = Layout([" ".join(x.split()) if x else "" for x in lines])
     count = np.where(text.lengths >= size, text.lengths - size + 1, (text.lengths > 0).astype(np.int64))
     owner = np.repeat(np.arange(len(lines)), count)
@@ -57,42 +57,45 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, lines: int, coordinates: i
     return out
 
 
+def distinct_shingles(lines: list):
+    """The same without repeats."""
+    hashes, owner = shingles(lines)
+    _, at = np.unique(mix(hashes ^ mix(owner.astype(_U) + _U(1))), return_index=True)
+    return hashes[at], owner[at]
+
+
 def line_similarity(left: list, right: list) -> np.ndarray:
     """Exact Jaccard similarity of the character shingles of each pair of lines."""
-    def distinct(lines):
-        hashes, owner = shingles(lines)
-        _, at = np.unique(mix(hashes ^ mix(owner.astype(_U) + _U(1))), return_index=True)
-        return hashes[at], owner[at]
-
-    out = [np.zeros(0)]
-    for s, e in slices([(a or "") + (b or "") for a, b in zip(left, right)]):
-        out.append(overlap(distinct(left[s:e]), distinct(right[s:e]), e - s))
-    return np.concatenate(out)
+    return similarity(distinct_shingles, left, right)
 
 
 def _lines(batches):
-    at = TaskContext.get().partitionId() << 33
+    """Every line with its place and digest; only the first of equal lines in a task is signed."""
+    at, signed = TaskContext.get().partitionId() << 33, set()
     for batch in batches:
         ids, texts = batch["row"].to_pylist(), batch["text"].to_pylist()
         for s, e in slices(texts):
-            row, place, lines = [], [], []
+            row, place, digest, new, lines = [], [], [], [], []
             for i, text in zip(ids[s:e], texts[s:e]):
                 for n, line in enumerate(text.split("\n")):
                     if line and not line.isspace():
                         row.append(i)
                         place.append(n)
-                        lines.append(line)
-            if not lines:
+                        digest.append(md5(" ".join(line.split()).lower().encode("utf-8", "surrogatepass")).digest())
+                        new.append(digest[-1] not in signed)
+                        if new[-1]:
+                            signed.add(digest[-1])
+                            lines.append(line)
+            if not row:
                 continue
-            found = shingles(lines)
-            marks = signatures(*found, len(lines), BANDS * ROWS)
-            digest = [md5(" ".join(x.split()).lower().encode("utf-8", "surrogatepass")).digest() for x in lines]
-            sketch = [x.tobytes() for x in (marks & _U(255)).astype(np.uint8)]
+            bands = np.zeros((len(row), BANDS), _U)
+            new = np.array(new)
+            if lines:
+                bands[new] = band_hashes(signatures(*shingles(lines), len(lines), BANDS * ROWS), BANDS)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(at, at + len(lines))), pa.array(row, pa.int64()), pa.array(place, pa.int32()),
-                 pa.array(digest, pa.binary()), list_column(band_hashes(marks, BANDS), np.ones(len(lines), bool)),
-                 pa.array(sketch, pa.binary())], ["id", "row", "place", "digest", "bands", "sketch"])
-            at += len(lines)
+                [pa.array(np.arange(at, at + len(row))), pa.array(row, pa.int64()), pa.array(place, pa.int32()),
+                 pa.array(digest, pa.binary()), list_column(bands, new)], ["id", "row", "place", "digest", "bands"])
+            at += len(row)
 
 
 def _chosen(batches):
@@ -117,16 +120,16 @@ def duplicate_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     """
     prepare(docs.sparkSession)
     docs = docs.select("row", "text").filter("text is not null")
-    lines = store(docs.mapInArrow(_lines, "id long, row long, place int, digest binary, bands array<long>, sketch binary"), "lines")
+    lines = store(docs.mapInArrow(_lines, "id long, row long, place int, digest binary, bands array<long>"), "lines")
     texts = store(lines.groupBy("digest").agg(F.min("id").alias("id")), "texts")
-    nodes = lines.join(texts.select("id"), "id", "left_semi").select("id", "bands", "sketch")
+    nodes = lines.join(texts.select("id"), "id", "left_semi").select("id", "bands")
 
     def content(ids: DataFrame) -> DataFrame:
         wanted = lines.select("id", "row", "place").join(ids, "id", "left_semi").groupBy("row").agg(
             F.collect_list(F.struct("place", "id")).alias("lines"))
         return docs.join(wanted, "row").select("text", "lines").mapInArrow(_chosen, "id long, text string")
 
-    roots = similar_components(nodes, content, line_similarity, threshold)
+    roots = similar_components(nodes, content, distinct_shingles, threshold)
     heads = texts.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("head"))
     gone = store(lines.select("id", "row", "place", "digest").join(heads, "digest").filter("id != head").select("row", "place"), "gone")
     discard(lines, texts, roots)
@@ -146,6 +149,8 @@ def dedup_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     rows = store(docs.select(F.monotonically_increasing_id().alias("_row"), "*"), "documents")
     gone = duplicate_lines(rows.filter("doc_id is not null").select(F.col("_row").alias("row"), "text"), threshold)
     gone = gone.groupBy(F.col("row").alias("_row")).agg(F.collect_set("place").alias("_gone"))
-    left = F.expr("array_join(filter(split(text, '\\n', -1), (x, i) -> not array_contains(_gone, i)), '\\n')")
+    # the lines are bound once and the places left are found by hashing, so long texts take linear time
+    left = F.expr("transform(array(split(text, '\\n', -1)), p -> array_join(transform("
+                  "array_except(sequence(0, size(p) - 1), _gone), i -> p[i]), '\\n'))[0]")
     return rows.join(gone, "_row", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)) \
         .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)).cast("long")).select(*docs.columns, "n_removed")

@@ -1,7 +1,7 @@
 """Distributed linking of similar sets from banded signatures, with exact verification.
 
-Shared by the document and the line deduplication.  Input rows carry an id,
-one hash per signature band, and a byte per signature coordinate.
+Shared by the document and the line deduplication.  Input rows carry an id and
+one hash per signature band.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from adlake.llm.components import connected_components
+from adlake.llm.hashing import overlap, slices
 from adlake.llm.workers import complete_groups, discard, store
 
-BLOCK = 1000
-SKETCH_MARGIN = 0.2  # four to six standard errors of a sketch of 70 to 130 coordinates
+BLOCK_ROWS = 1000
+BLOCK_CHARS = 4_000_000
 
 
 def bucket_members(nodes: DataFrame, bands: str = "bands") -> DataFrame:
@@ -61,89 +62,106 @@ def bucket_members(nodes: DataFrame, bands: str = "bands") -> DataFrame:
     return found.filter("leader != id").union(across)
 
 
-def unresolved_pairs(members: DataFrame, roots: DataFrame, sketches: DataFrame, least: float, best: bool) -> DataFrame:
-    """Pairs of one bucket that still lie in different components and whose sketches agree.
+def similarity(elements, left: list, right: list) -> np.ndarray:
+    """Exact Jaccard similarity of each pair of texts; ``elements(texts)`` gives the (hash, text index) of their sets."""
+    out = [np.zeros(0)]
+    for s, e in slices([(a or "") + (b or "") for a, b in zip(left, right)]):
+        out.append(overlap(elements(left[s:e]), elements(right[s:e]), e - s))
+    return np.concatenate(out)
 
-    A bucket larger than ``BLOCK`` rows is compared block by block, so no task
-    gathers it whole; only pairs whose share of equal sketch bytes reaches
-    ``least`` leave the task.  With ``best`` each row is paired only with the row
-    most like it, so there are never more pairs than rows.
-    """
-    rows = members.select("bucket", "id").union(members.select("bucket", "leader")).distinct()
-    rows = rows.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
-    mixed = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"))
-    mixed = mixed.filter("lo != hi").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    rows = rows.join(mixed, "bucket").join(sketches, "id")
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-                       "id", "root", "block", "sketch", (F.col("block") == F.col("other")).alias("inner"))
-    n = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def compare(batches):
-        for table in complete_groups(batches, "cell"):
-            cell, ids, root, block = (table[k].to_numpy() for k in ("cell", "id", "root", "block"))
-            inner = table["inner"].to_numpy()
-            marks = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
-            ends = np.flatnonzero(np.diff(cell)) + 1
-            left, right, share = [], [], []
-            for s, e in zip(np.concatenate([[0], ends]), np.concatenate([ends, [len(cell)]])):
-                top, mate = np.zeros(e - s), np.full(e - s, -1)
-                for x in range(s, e - 1):
-                    other = slice(x + 1, e)
-                    ok = (root[other] != root[x]) & (inner[x] | (block[other] != block[x]))
-                    at = np.flatnonzero(ok) + x + 1
-                    if len(at):
-                        alike = np.count_nonzero(marks[at] == marks[x], axis=1) / marks.shape[1]
-                        at, alike = at[alike >= least], alike[alike >= least]
-                    if not len(at):
-                        continue
-                    if best:
-                        first = np.argmax(alike)
-                        if alike[first] > top[x - s]:
-                            top[x - s], mate[x - s] = alike[first], at[first]
-                        better = alike > top[at - s]
-                        top[at[better] - s], mate[at[better] - s] = alike[better], x
-                    else:
-                        left.append(np.full(len(at), ids[x]))
-                        right.append(ids[at])
-                        share.append(alike)
-                paired = np.flatnonzero(mate >= 0)
-                left.append(ids[s:e][paired])
-                right.append(ids[mate[paired]])
-                share.append(top[paired])
-            if left:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (left, right, share)],
-                                                 ["a", "b", "alike"])
-
-    found = rows.repartition(n, "cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long, alike double")
-    if best:
-        found = found.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def verified(pairs: DataFrame, texts: DataFrame, similarity, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose exact ``similarity(left texts, right texts)`` reaches ``threshold``."""
+def verified(pairs: DataFrame, texts: DataFrame, elements, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose exact similarity reaches ``threshold``."""
     right = texts.toDF("b", "right")
     left = texts.toDF("a", "left")
 
     def check(batches):
         for batch in batches:
-            near = similarity(batch["left"].to_pylist(), batch["right"].to_pylist()) >= threshold
+            near = similarity(elements, batch["left"].to_pylist(), batch["right"].to_pylist()) >= threshold
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
 
 
-def similar_components(nodes: DataFrame, content, similarity, threshold: float) -> DataFrame:
+def links_inside(ids: np.ndarray, roots: np.ndarray, side: np.ndarray, texts: list, elements, threshold: float) -> list:
+    """Links (a, b) that join the components of one block as far as exact similarities allow.
+
+    Each row is compared with all rows of other components at once, by marking
+    its set and counting the marks in theirs.  Rows that were joined are not
+    compared any more, so there are fewer links than rows.  Where ``side``
+    differs at all, only rows of different sides are compared.
+    """
+    hashes, owner = elements(texts)
+    order = np.argsort(owner, kind="stable")
+    code = np.unique(hashes[order], return_inverse=True)[1]
+    size = np.bincount(owner, minlength=len(ids))
+    ends = np.cumsum(size)
+    group = np.unique(roots, return_inverse=True)[1]
+    marked, links, across = np.zeros(len(code) + 1, bool), [], len(np.unique(side)) > 1
+    for x in range(len(ids)):
+        other = group != group[x]
+        if across:
+            other &= side != side[x]
+        else:
+            other[:x] = False
+        if not size[x] or not other.any():
+            continue
+        own = code[ends[x] - size[x]:ends[x]]
+        marked[own] = True
+        both = np.diff(np.concatenate([[0], np.cumsum(marked[code])])[np.concatenate([[0], ends])])
+        marked[own] = False
+        near = np.flatnonzero(other & (both >= threshold * (size[x] + size - both)))
+        for group_near, first in zip(*np.unique(group[near], return_index=True)):
+            links.append((ids[x], ids[near[first]]))
+            group[group == group_near] = group[x]
+    return links
+
+
+def block_links(members: DataFrame, roots: DataFrame, texts: DataFrame, elements, threshold: float, across: bool) -> DataFrame:
+    """Links between rows of one bucket that lie in different components so far.
+
+    A bucket is cut into blocks of bounded rows and characters, each compared in
+    one task; ``across`` compares the blocks of a bucket with each other instead.
+    Buckets with the same members are compared once.  Rows leave a task only as
+    links, fewer than the rows that came in.
+    """
+    rows = members.select("bucket", "id").union(members.select("bucket", "leader")).distinct()
+    rows = rows.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
+    rows = rows.join(texts.select("id", F.length("text").alias("chars")), "id")
+    mixed = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"), F.bit_xor(F.xxhash64("id")).alias("set"),
+                                       F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo != hi")
+    mixed = mixed.groupBy("n", "set").agg(F.min("bucket").alias("bucket"), F.max("chars").alias("chars"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_ROWS), F.ceil(F.col("chars") / BLOCK_CHARS)).cast("int")
+    rows = rows.drop("chars").join(mixed.select("bucket", blocks.alias("blocks")), "bucket")
+    rows = rows.withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    if across:
+        rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("side != other")
+        cell = F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other"))
+    else:
+        cell = F.xxhash64("bucket", "side")
+    rows = rows.select(cell.alias("cell"), "id", "root", "side").join(texts, "id")
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def compare(batches):
+        for table in complete_groups(batches, "cell"):
+            cells, ids, root, side = (table[k].to_numpy() for k in ("cell", "id", "root", "side"))
+            cuts = [0, *(np.flatnonzero(np.diff(cells)) + 1), len(cells)]
+            links = [link for s, e in zip(cuts, cuts[1:])
+                     for link in links_inside(ids[s:e], root[s:e], side[s:e], table["text"].slice(s, e - s).to_pylist(), elements, threshold)]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(x, np.int64)) for x in zip(*links)], ["a", "b"])
+
+    return rows.repartition(tasks, "cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long")
+
+
+def similar_components(nodes: DataFrame, content, elements, threshold: float) -> DataFrame:
     """(id, root) for every id linked to another one by an exact similarity of ``threshold`` or more.
 
-    ``nodes`` has id, bands and sketch; ``content(ids)`` returns (id, text) of a
-    table of ids and is asked once, for the members of shared buckets.  Each is
-    first verified against the bucket leader it shares most bands with, so there
-    are no more pairs than rows.  Only buckets that still span several components are
-    then compared row by row: first the most alike pairs, then all that are left,
-    as far as the sketches agree to within ``SKETCH_MARGIN`` of the threshold.
+    ``nodes`` has id and bands; ``content(ids)`` returns (id, text) of a table of
+    ids and is asked once, for the members of shared buckets.  Each is first
+    verified against the bucket leader it shares most bands with, so there are no
+    more pairs than rows.  Buckets that still span several components are then
+    compared whole: inside their blocks, and between the blocks of large ones.
     """
     found = bucket_members(nodes)
     members = store(found, "members")
@@ -151,19 +169,14 @@ def similar_components(nodes: DataFrame, content, similarity, threshold: float)
     texts = store(content(members.select("id").union(members.select("leader")).distinct()).select("id", "text"), "content")
     shared = members.groupBy("leader", "id").agg(F.count("*").alias("n"))
     pairs = shared.groupBy(F.col("id").alias("b")).agg(F.max_by("leader", F.struct("n", -F.col("leader"))).alias("a")).select("a", "b")
-    links = store(verified(pairs, texts, similarity, threshold), "links")
+    links = store(verified(pairs, texts, elements, threshold), "links")
     roots = store(connected_components(links), "roots")
-    best, open_pairs = True, True
-    while open_pairs:
-        rest = store(unresolved_pairs(members, roots, nodes.select("id", "sketch"), threshold - SKETCH_MARGIN, best), "pairs")
-        more = store(verified(rest, texts, similarity, threshold), "links")
-        linked = not more.isEmpty()
-        open_pairs = best and not rest.isEmpty()
-        if linked:
+    for across in (False, True):
+        more = store(block_links(members, roots, texts, elements, threshold, across), "links")
+        if not more.isEmpty():
             merged = store(connected_components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more)), "roots")
             discard(roots)
             roots = merged
-        best = linked
-        discard(rest, more)
+        discard(more)
     discard(members, texts, links)
     return roots

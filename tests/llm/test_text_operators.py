@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from adlake.llm import similar
 from adlake.llm.chat_windows import chat_windows, conversation_digests, escape, read_turns, unescape
 from adlake.llm.components import connected_components
-from adlake.llm.dart_minhash import drop_near_duplicates, near_duplicates, weighted_similarity
+from adlake.llm.dart_minhash import drop_near_duplicates, elements, near_duplicates, weighted_similarity
 from adlake.llm.embedding_dedup import near_duplicate_vectors
 from adlake.llm.line_dedup import dedup_lines
 from adlake.llm.mixing import mix_sources
@@ -19,7 +20,6 @@ from adlake.llm.packing import pack_documents, packing_patterns, sequence_tokens
 from adlake.llm.private_data import base_spans, find_private_data, span_digests
 from adlake.llm.quality_classifier import classify_quality
 from adlake.llm.quality_rules import drop_low_quality, score_quality
-from adlake.llm.similar import similar_components
 from adlake.llm.toxicity import GatedNetwork, score_toxicity
 from adlake.llm.workers import prepare
 
@@ -101,14 +101,33 @@ def test_short_lines_with_one_changed_character(spark):
     assert 30 < sum(near) < 60 and [got[i] for i in range(len(near))] == near
 
 
-def test_similar_pair_with_unlike_sketches(spark):
+@pytest.mark.parametrize("rows_in_block", [1000, 7])
+def test_every_similar_pair_of_a_bucket_is_linked(spark, monkeypatch, rows_in_block):
+    """All texts share one band; groups lie just above and below the threshold, and some are linked by one pair alone."""
+    monkeypatch.setattr(similar, "BLOCK_ROWS", rows_in_block)
     prepare(spark)
-    # 2 and 3 are equal, but only 13 of their 20 sketch bytes are
-    rows = [(1, [5], bytes([9] * 20), "a"), (2, [5], bytes([1] * 20), "b"), (3, [5], bytes([1] * 13 + [2] * 7), "b")]
-    nodes = spark.createDataFrame(rows, "id long, bands array<long>, sketch binary, text string")
-    roots = similar_components(nodes.drop("text"), lambda ids: nodes.join(ids, "id", "left_semi"),
-                               lambda a, b: np.array([float(x == y) for x, y in zip(a, b)]), 0.8)
-    assert {tuple(r) for r in roots.collect()} == {(2, 2), (3, 2)}
+    draw = random.Random(5)
+    texts = []
+    for _ in range(6):
+        base = words(draw, 120).split()
+        for _ in range(12):
+            changed = base[:]
+            for place in draw.sample(range(120), draw.choice([1, 2])):
+                changed[place] = f"other{draw.randrange(10 ** 6)}"
+            texts.append(" ".join(changed))
+    draw.shuffle(texts)
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a)]
+    near = weighted_similarity([texts[a] for a, _ in pairs], [texts[b] for _, b in pairs]) >= 0.8
+    want = list(range(len(texts)))
+    for (a, b), linked in zip(pairs, near):
+        if linked:
+            low, high = sorted((want[a], want[b]))
+            want = [low if w == high else w for w in want]
+    assert len(texts) > len(set(want)) > 6
+    nodes = spark.createDataFrame([(i, [1], t) for i, t in enumerate(texts)], "id long, bands array<long>, text string")
+    roots = similar.similar_components(nodes.drop("text"), lambda ids: nodes.join(ids, "id", "left_semi"), elements, 0.8)
+    found = {r["id"]: r["root"] for r in roots.collect()}
+    assert [found.get(i, i) for i in range(len(texts))] == want
 
 
 def test_near_duplicates_of_texts_that_share_an_id(spark):
