@@ -15,7 +15,7 @@ from adlake.llm.components import connected_components
 from adlake.llm.dart_minhash import drop_near_duplicates, elements, near_duplicates, weighted_similarity
 from adlake.llm.embedding_dedup import near_duplicate_vectors
 from adlake.llm.line_dedup import dedup_lines
-from adlake.llm.mixing import mix_sources
+from adlake.llm.mixing import mix_sources, rake
 from adlake.llm.packing import pack_documents, packing_patterns, sequence_tokens
 from adlake.llm.private_data import base_spans, find_private_data, span_digests
 from adlake.llm.quality_classifier import classify_quality
@@ -176,6 +176,22 @@ def test_mixture_meets_targets(corpus, spark):
     assert mix_sources(corpus.limit(0)).count() == 0
 
 
+def test_raking_equals_plain_scaling(spark):
+    prepare(spark)
+    tokens = np.random.default_rng(3).integers(1, 1000, (3, 4)).astype(float)
+    rows = [(f"s{i}", f"l{j}", int(tokens[i, j])) for i in range(3) for j in range(4)]
+    cells = spark.createDataFrame(rows, "source string, lang string, tokens long")
+    shares = {"source": [0.3, 0.3, 0.4], "lang": [0.25] * 4}
+    targets = {k: spark.createDataFrame([(f"{k[0]}{i}", x) for i, x in enumerate(v)], f"{k} string, target double") for k, v in shares.items()}
+    want = tokens * 0.3
+    for _ in range(100):
+        for axis, share in ((0, shares["source"]), (1, shares["lang"])):
+            scale = np.array(share) * tokens.sum() * 0.3 / want.sum(axis=1 - axis)
+            want = np.minimum(want * (scale[:, None] if axis == 0 else scale), tokens)
+    got = {(r["source"], r["lang"]): r["weight"] for r in rake(cells, targets, 0.3, tolerance=1e-7, progress=1e-3).collect()}
+    assert [got[s, j] for s, j, _ in rows] == pytest.approx(want.ravel().tolist(), rel=1e-4)
+
+
 def test_packing_round_trip(corpus, tokenizer):
     from tokenizers import Tokenizer
     docs = corpus.filter("doc_id is not null").dropDuplicates(["doc_id"])
