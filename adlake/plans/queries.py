@@ -70,9 +70,10 @@ def validate_raw_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """Messages failing decode or validation, with identity fields and errors."""
-    checked = pipeline_rules(_decoded(spark, folder)).select(*RAW_ID, *INVALID_COLUMNS, "is_valid")
-    # filtering after the grouping keeps the optimizer from copying every rule into the filter
-    return checked.dropDuplicates(RAW_ID).filter(~F.col("is_valid")).drop("is_valid")
+    message = F.struct(*RAW_ID, *INVALID_COLUMNS, "is_valid")
+    # filtering a list of one message evaluates the rules once and moves no valid payload
+    rejected = F.filter(F.array(message), lambda m: ~m["is_valid"])
+    return pipeline_rules(_decoded(spark, folder)).select(F.inline(rejected)).drop("is_valid").dropDuplicates(RAW_ID)
 
 
 def _narrow_valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,6 +440,14 @@ def collect_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return run_collector(spark, _lines(spark, folder), new_folder(spark, "collector")).rows
 
 
+def write_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The Bronze rows of one collector run, written once their messages were published."""
+    out = new_folder(spark, "collector")
+    run_collector(spark, _lines(spark, folder), out)
+    return T.read_bronze(spark, f"{out}/bronze_ad_events").select(
+        "source_file", "source_line_number", "event_id", "kafka_key", "raw_payload", "event_time", "ingestion_time", "collector_run_id")
+
+
 def publish_raw_records(spark: SparkSession, folder: str) -> DataFrame:
     """Messages published to the raw topic: UTF-8 key and the stripped line as value."""
     accepted = screen(read_landing(_lines(spark, folder))).filter(F.col("accepted"))

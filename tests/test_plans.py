@@ -48,3 +48,9 @@ def test_one_busy_minute_is_split_by_row_count(spark):
     burst = spark.range(10_000).selectExpr("timestamp_seconds(1) AS at", "id")
     sizes = [r["count"] for r in _in_chunks(burst, ["at", "id"], 1000).groupBy("_chunk").count().collect()]
     assert sum(sizes) == 10_000 and max(sizes) < 2_000
+
+
+def test_only_rejected_payloads_are_shuffled(spark, data_dir):
+    plan = Q.invalid_raw_events(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().optimizedPlan().toString()
+    aggregate, generate = plan.index("Aggregate"), plan.index("Generate")
+    assert aggregate < generate and "Aggregate" not in plan[generate:]
