@@ -14,6 +14,7 @@ from hashlib import md5
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
 from adlake.llm.dart_minhash import band_hashes, list_column
@@ -136,6 +137,21 @@ def duplicate_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     return gone
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number that a row has each time it is read.
+
+    Rows read straight from files are known by file and place.  Other rows are
+    stored first, as they may come in another order next time.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2) + F.col("_metadata.row_index")
+    try:
+        rows = docs.select(place.alias("_row"), "*")
+        rows.schema
+    except AnalysisException:
+        rows = store(docs.select(F.monotonically_increasing_id().alias("_row"), "*"), "documents")
+    return rows
+
+
 def dedup_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """The documents, whole rows, with duplicate lines taken out of ``text``; adds n_removed (long).
 
@@ -145,8 +161,7 @@ def dedup_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     they are, and so does every other column.
     """
     prepare(docs.sparkSession)
-    # stored, as a row must have the same number each time it is read
-    rows = store(docs.select(F.monotonically_increasing_id().alias("_row"), "*"), "documents")
+    rows = _numbered(docs)
     gone = duplicate_lines(rows.filter("doc_id is not null").select(F.col("_row").alias("row"), "text"), threshold)
     gone = gone.groupBy(F.col("row").alias("_row")).agg(F.collect_set("place").alias("_gone"))
     # the lines are bound once and the places left are found by hashing, so long texts take linear time
