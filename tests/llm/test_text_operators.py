@@ -4,10 +4,12 @@ import collections
 import os
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from adlake.llm import similar
 from adlake.llm.chat_windows import chat_windows, conversation_digests, escape, read_turns, unescape
@@ -18,7 +20,8 @@ from adlake.llm.line_dedup import dedup_lines
 from adlake.llm.mixing import mix_sources, rake
 from adlake.llm.packing import pack_documents, packing_patterns, sequence_tokens
 from adlake.llm.private_data import base_spans, find_private_data, span_digests
-from adlake.llm.quality_classifier import classify_quality
+from adlake.llm.quality_classifier import (calibrate, classify_quality, estimate_prior, measured, mixture_sums, score_counts, score_edges,
+                                           text_features, total_over)
 from adlake.llm.quality_rules import drop_low_quality, score_quality
 from adlake.llm.toxicity import GatedNetwork, score_toxicity
 from adlake.llm.workers import prepare
@@ -193,7 +196,6 @@ def test_raking_equals_plain_scaling(spark):
 
 
 def test_packing_round_trip(corpus, tokenizer):
-    from tokenizers import Tokenizer
     docs = corpus.filter("doc_id is not null").dropDuplicates(["doc_id"])
     packed = pack_documents(docs, tokenizer, room=100).cache()
     sequences = {r.sequence_id: r.ids for r in sequence_tokens(packed, docs, tokenizer).collect()}
@@ -254,6 +256,67 @@ def test_chat_round_trip(spark, tokenizer):
     assert {r.conv_id: r.n_turns for r in conversation_digests(windows).collect()} == {1: 13, 2: 1}
 
 
+def test_windows_keep_their_budget(spark, tokenizer):
+    # made-up turns: a long run of empty ones, roles with line breaks, a conversation without id, equal rows
+    turns = [(1, i, ("user", "assistant")[i % 2], None if i % 3 else "") for i in range(3000)]
+    turns += [(2, i, "a\nb\\n</s>", f"word {i}") for i in range(50)] + [(None, 0, "user", "same")] * 2
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").withColumn("tokens", F.lit("another"))
+    windows = chat_windows(frame, tokenizer, 200, 50).collect()
+    model = Tokenizer.from_file(tokenizer)
+    assert max(len(model.encode(r.formatted, add_special_tokens=False).ids) for r in windows) <= 200
+    for key in (1, 2, None):
+        parts = sorted((r for r in windows if r.conv_id == key), key=lambda r: r.window)
+        again = [t for r in parts for t in read_turns(r.formatted)[r.n_repeated:]]
+        assert again == [(role, text or "") for c, _, role, text in turns if c == key]
+        assert all(r.n_repeated > 0 for r in parts[1:])
+    assert chat_windows(frame.limit(0), tokenizer).count() == 0
+
+
+def test_digests_equal_plain_hashing(spark, tokenizer):
+    # made-up chat; every assistant text is learned once, whatever the windows repeat
+    draw = random.Random(3)
+    turns = [(c, i, draw.choice(["system", "user", "assistant", None]), draw.choice([None, "<s>", "ok " * draw.randint(0, 60)]))
+             for c in range(20) for i in range(draw.randint(1, 40))]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r for r in conversation_digests(chat_windows(frame, tokenizer, 150, 40)).collect()}
+    for key in range(20):
+        said = [(role or "", text or "") for c, _, role, text in turns if c == key]
+        learned = "".join(text for role, text in said if role == "assistant")
+        assert got[key].n_turns == len(said) and got[key].loss_chars == len(learned)
+        assert got[key].turns_sha256 == sha256("".join(f"{r}\n{t}\n" for r, t in said).encode()).hexdigest()
+        assert got[key].loss_sha256 == sha256(learned.encode()).hexdigest()
+
+
+def test_class_prior_needs_no_bad_examples():
+    draw = np.random.default_rng(2)
+    good, mixture = draw.normal(2, 1, 3000), np.concatenate([draw.normal(2, 1, 14000), draw.normal(-2, 1, 6000)])
+    edges = score_edges(good)
+    counts = score_counts(good, edges), score_counts(mixture, edges)
+    prior = estimate_prior(*counts)
+    assert prior == pytest.approx(0.7, abs=0.03)
+    slope, offset = calibrate(edges, *counts, prior)
+    chance = lambda x: 1 / (1 + np.exp(-slope * x - offset))
+    assert chance(2) > 0.9 and chance(-2) < 0.1
+
+
+def test_sums_over_tasks_equal_one_matrix(spark):
+    prepare(spark)
+    draw = random.Random(6)
+    texts = [words(draw, draw.randint(0, 80)) for _ in range(300)] + ["", None]
+    frame = measured(spark.createDataFrame([(t,) for t in texts], "text string").repartition(7))
+    w = np.random.default_rng(1).normal(size=260)
+    whole = mixture_sums(text_features(texts).astype(np.float16).astype(np.float64), w)
+    assert total_over(frame, lambda x: mixture_sums(x, w)) == pytest.approx(whole, rel=1e-9)
+
+
+def test_quality_of_odd_tables(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (1, "a b c", "x"), (None, None, "x"), (2, "", "x")], "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(1, 1), (None, 1), (2, None)], "doc_id long, quality int")
+    assert classify_quality(docs, labels).count() == 4
+    assert {r.score for r in classify_quality(docs, labels.limit(0)).collect()} == {0.5}
+    assert classify_quality(docs.limit(0), labels).count() == 0
+
+
 def test_network_gradient_matches_differences():
     network, draw = GatedNetwork(), np.random.default_rng(4)
     network.p = {k: v.astype(np.float64) for k, v in network.p.items()}
