@@ -29,11 +29,13 @@ _IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-_PROPOSALS = (
-    ("number", re.compile(r"(?<![\w+.-])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,17}(?![\w-])")),
-    ("secret", re.compile(r"[A-Za-z0-9_/+=-]{16,}")),
-    ("address", re.compile(r"(?<!\w)[\w.-]{1,64}\x20?(?:@|[(\[]at[)\]])\x20?[\w-]{1,64}\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z]{2,10}(?!\w)")),
-)
+# possessive repeats, so that a long text is read once, whatever it holds
+_NUMBER = re.compile(r"\(?[0-9](?:[\x20()./-]{0,2}[0-9])*+")
+_FIRST_GROUP = re.compile(r"\(?[0-9]++[\x20)./-]*+")
+_LONG_GROUP = re.compile(r"[0-9]{7,}+")
+_DIGITS = frozenset("0123456789")
+_SECRET = re.compile(r"[A-Za-z0-9_/+=-]{16,}+")
+_ADDRESS = re.compile(r"(?<![\w.-])[\w.-]++\x20?(?:@|[(\[]at[)\]])\x20?[\w-]++\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z]{2,}+(?!\w)")
 _PRIVATE_WORDS = re.compile(r"call|phone|tel|fax|mobile|ssn|social|card|account|iban|passport|mail|contact|password|token|secret|key|login|reach", re.I)
 _PUBLIC_WORDS = re.compile(r"version|page|isbn|issn|order|year|price|item|model|chapter|section|build|total|commit|doi|figure|table|invoice", re.I)
 
@@ -68,9 +70,32 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
+def _numbers(text: str):
+    """Spans of 7 digits and more with few signs between; a group of digits that is part of a word is left out."""
+    for m in _NUMBER.finditer(text):
+        start, end = m.span()
+        if end - start < 7:
+            continue
+        if start and (text[start - 1].isalnum() or text[start - 1] in "_+.-"):
+            start = _FIRST_GROUP.match(text, start, end).end()
+        if end < len(text) and (text[end].isalnum() or text[end] in "_-"):
+            tail = end
+            while tail > start and text[tail - 1] in _DIGITS:
+                tail -= 1
+            while tail > start and text[tail - 1] not in _DIGITS:
+                tail -= 1
+            end = tail
+        digits = sum(map(_DIGITS.__contains__, text[start:end]))
+        if digits >= 7:
+            yield "number", start, end
+        if digits > 18:  # perhaps several numbers in a row
+            yield from (("number", *g.span()) for g in _LONG_GROUP.finditer(text, start, end) if g.end() - g.start() < end - start)
+
+
 def proposals(text: str) -> list[tuple[str, int, int]]:
-    """Spans that might be private, from patterns that let through much more than that."""
-    return [(kind, *m.span()) for kind, pattern in _PROPOSALS for m in pattern.finditer(text)]
+    """Spans of any length that might be private, from patterns that let through much more than that."""
+    return [*_numbers(text), *(("secret", *m.span()) for m in _SECRET.finditer(text)),
+            *(("address", *m.span()) for m in _ADDRESS.finditer(text))]
 
 
 def span_features(text: str, kind: str, start: int, end: int) -> list[float]:
@@ -111,8 +136,21 @@ def _long_plain_run(draw: random.Random) -> str:
     return draw.choice(["-", "_", "/", "/", ""]).join(parts).ljust(16, "a")
 
 
+def _long_number(draw: random.Random, private: bool) -> str:
+    """An account number of 19 to 34 digits, or a row of figures, a fraction or a plain count of any length."""
+    digits = lambda n: "".join(draw.choices("0123456789", k=n))
+    if private:
+        whole = digits(draw.randint(19, 34))
+        return draw.choice([whole, " ".join(whole[i:i + 4] for i in range(0, len(whole), 4))])
+    rows = [digits(draw.randint(1, 4)) for _ in range(int(2 ** draw.uniform(3.5, 9)))]
+    return draw.choice([" ".join(rows), "/".join(rows), "0." + digits(draw.randint(19, 400)), digits(draw.randint(50, 400))])
+
+
 def made_up_examples(count: int = 4000, seed: int = 17):
-    """(text, kind, start, end, private) examples written from random digits and letters; none is real data."""
+    """(text, kind, start, end, private, kept) examples written from random digits and letters; none is real data.
+
+    Kept ones are for the threshold: they have forms that no other example has.
+    """
     draw = random.Random(seed)
     fill = lambda form: "".join(str(draw.randint(0, 9)) if c == "9" else draw.choice("abcdef0123456789") if c == "x"
                                 else draw.choice("ABCDEFGHJKLMNPQRSTUVWXYZ234567") if c == "X" else c for c in form)
@@ -127,20 +165,26 @@ def made_up_examples(count: int = 4000, seed: int = 17):
     for i in range(count):
         kind, words, forms = draw.choice(private if i % 2 == 0 else public)
         lead = draw.choice(words.split("|")) if draw.random() < 0.7 else draw.choice(["and", "the", "in", "with"])
-        span = fill(draw.choice(forms.split("|")))
-        yield f"some text {lead} {span} more text", kind, len(lead) + 11, len(lead) + 11 + len(span), i % 2 == 0
+        forms = forms.split("|")
+        form = draw.randrange(len(forms))
+        span = fill(forms[form])
+        yield f"some text {lead} {span} more text", kind, len(lead) + 11, len(lead) + 11 + len(span), i % 2 == 0, form % 3 == 2
     for i in range(count // 2):
         lead = draw.choice(["and", "the", "in", "with", "token", "key"])
         span = _long_secret(draw) if i % 2 == 0 else _long_plain_run(draw)
-        yield f"some text {lead} {span} more text", "secret", len(lead) + 11, len(lead) + 11 + len(span), i % 2 == 0
+        yield f"some text {lead} {span} more text", "secret", len(lead) + 11, len(lead) + 11 + len(span), i % 2 == 0, i % 4 >= 2
+    for i in range(count // 4):
+        lead = draw.choice(["account", "iban", "card", "to"] if i % 2 == 0 else ["and", "the", "table", "total"])
+        span = _long_number(draw, i % 2 == 0)
+        yield f"some text {lead} {span} more text", "number", len(lead) + 11, len(lead) + 11 + len(span), i % 2 == 0, i % 4 >= 2
 
 
 def fit_span_judge(precision: float = PRECISION) -> tuple[BoostedTrees, float]:
-    """Trees, and the lowest threshold that reaches ``precision`` on examples kept out of the fit."""
+    """Trees, and the lowest threshold that reaches ``precision`` on examples of other forms than the fitted ones."""
     rows = list(made_up_examples())
     x = np.array([span_features(*r[:4]) for r in rows], np.float64)
     y = np.array([r[4] for r in rows], np.float64)
-    tuned = np.arange(len(y)) % 4 >= 2
+    tuned = np.array([r[5] for r in rows])
     model = BoostedTrees().fit(x[~tuned], y[~tuned])
     score = model.predict(x[tuned])
     order = np.argsort(-score)
@@ -154,6 +198,8 @@ def find_private_data(docs: DataFrame) -> DataFrame:
 
     The fixed formats come first, by kind and start, then the spans that the
     trees chose and that overlap none of them.  A null or empty text has none.
+    Repeated rows are searched each, further columns are ignored, and an empty
+    table gives no rows.
     """
     prepare(docs.sparkSession)
     model, threshold = fit_span_judge()
@@ -188,4 +234,5 @@ def span_digests(found: DataFrame) -> DataFrame:
     line = "array_join(transform({}, x -> concat(x.kind, ':', x.start, ':', x.end)), ',')"
     base = "filter(found, x -> x.kind in ({}))".format(", ".join(f"'{k}'" for k in BASE_KINDS))
     return found.select("doc_id", *(F.expr(f"size(filter(found, x -> x.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in BASE_KINDS),
-                        F.sha2(F.expr(line.format(base)), 256).alias("base_sha256"), F.expr(line.format("found")).alias("spans"))
+                        F.sha2(F.expr(line.format(base)), 256).alias("base_sha256"), F.expr(line.format("found")).alias("spans"),
+                        F.size("found").cast("long").alias("n_spans"))

@@ -19,7 +19,7 @@ from adlake.llm.embedding_dedup import near_duplicate_vectors
 from adlake.llm.line_dedup import dedup_lines
 from adlake.llm.mixing import mix_sources, rake
 from adlake.llm.packing import pack_documents, packing_patterns, sequence_tokens
-from adlake.llm.private_data import base_spans, find_private_data, span_digests
+from adlake.llm.private_data import base_spans, find_private_data, proposals, span_digests
 from adlake.llm.quality_classifier import (calibrate, classify_quality, estimate_prior, measured, mixture_sums, score_counts, score_edges,
                                            text_features, total_over)
 from adlake.llm.quality_rules import drop_low_quality, score_quality
@@ -230,6 +230,31 @@ def test_private_spans(spark):
     assert got[2].spans == "" and got[3].spans.startswith("secret:")
 
 
+def test_fixed_formats_equal_plain_patterns():
+    draw = random.Random(12)
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def valid(kind, text):
+        digits = [int(c) for c in text if c.isdigit()]
+        checked = sum(d if i % 2 == 0 else d * 2 // 10 + d * 2 % 10 for i, d in enumerate(reversed(digits)))
+        return {"email": True, "ip": kind == "ip" and all(int(x) <= 255 for x in text.split(".")),
+                "card": 16 <= len(digits) <= 19 and checked % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]
+
+    for signs, n in [("ab1.@-", 40), ("0123456789", 17), ("12345 ..", 60), ("0123456789 -", 19), ("+12 (.)-a", 50), ("a@.é+", 30)] * 400:
+        text = "".join(draw.choice(signs) for _ in range(n))
+        want = [(k, *m.span()) for k, pattern in plain.items() for m in re.finditer(pattern, text) if valid(k, m[0])]
+        assert base_spans(text) == want, text
+
+
+def test_candidates_of_any_length():
+    # invented address and account number
+    text = f"write to {'very.' * 40}long (at) {'host' * 30} [dot] photography or pay {'1234 ' * 8}now"
+    found = [(kind, text[start:end]) for kind, start, end in proposals(text)]
+    assert ("address", text[9:text.index(" or pay")]) in found and ("number", ("1234 " * 8).strip()) in found
+    assert [text[s:e] for _, s, e in proposals(text := "12a 345 6789 012 34b")] == ["345 6789 012"]
+
+
 def test_long_secrets(spark):
     # invented credentials
     draw = random.Random(8)
