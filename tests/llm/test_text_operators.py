@@ -252,7 +252,8 @@ def test_candidates_of_any_length():
     text = f"write to {'very.' * 40}long (at) {'host' * 30} [dot] photography or pay {'1234 ' * 8}now"
     found = [(kind, text[start:end]) for kind, start, end in proposals(text)]
     assert ("address", text[9:text.index(" or pay")]) in found and ("number", ("1234 " * 8).strip()) in found
-    assert [text[s:e] for _, s, e in proposals(text := "12a 345 6789 012 34b")] == ["345 6789 012"]
+    text = "12a x12 345 6789 012 34b"
+    assert [text[start:end] for _, start, end in proposals(text)] == ["345 6789 012"]
 
 
 def test_long_secrets(spark):
