@@ -31,6 +31,8 @@ class CleaningRun:
     routes: DataFrame
     config: CleaningConfig = field(default_factory=CleaningConfig)
     whole: DataFrame | None = None  # stored messages with payload and route, once ``settle`` ran
+    messages: DataFrame | None = None  # as they arrived, to decode only those of a rejecting route again
+    payload_col: str = "raw_payload"
 
     @property
     def ids(self) -> list[str]:
@@ -47,20 +49,27 @@ class CleaningRun:
 
     def wide(self, route: str) -> DataFrame:
         """Messages of one route with every decoded field and the raw payload."""
-        rows = self._joined() if self.whole is None else self.whole
-        return rows.filter(F.col("route") == F.lit(route)).drop("route")
+        if self.whole is not None:
+            return self.whole.filter(F.col("route") == F.lit(route)).drop("route")
+        info = self._reasons().filter(F.col("route") == F.lit(route)).drop("route")
+        if self.messages is None or route == "clean":
+            return self._with_reasons(self.validated.drop("validation_errors"), info)
+        # few messages are rejected: once their ids are stored, Spark knows how many, and moves no payload to find them
+        info = materialize(info, f"{route}-ids")
+        found = self.messages.join(info.select(*self.ids), self.ids, "left_semi")
+        return self._with_reasons(decode_events(found, self.payload_col), info)
+
+    def _reasons(self) -> DataFrame:
+        return self.routes.select(*self.ids, "route", "watermark_time", "duplicate_key_type", "duplicate_key_value", "validation_errors")
 
     def _joined(self) -> DataFrame:
         """The narrow routes joined back to the decoded rows by message id; only this join moves the payloads."""
-        info = self.routes.select(
-            *self.ids, "route", "watermark_time", "duplicate_key_type", "duplicate_key_value",
-            F.col("validation_errors").alias("_errors"))
+        return self._with_reasons(self.validated.drop("validation_errors"), self._reasons())
+
+    def _with_reasons(self, decoded: DataFrame, reasons: DataFrame) -> DataFrame:
         order_only = [c for c in self.config.order_cols if c not in self.ids]
-        wide = self.validated.drop("validation_errors").dropDuplicates(self.ids)
-        return (wide.join(info, self.ids)
-                .withColumnRenamed("_errors", "validation_errors")
-                .select(*self.ids, *order_only, *S.EVENT_FIELDS, "raw_payload", "route", "watermark_time",
-                        "duplicate_key_type", "duplicate_key_value", "validation_errors"))
+        return decoded.dropDuplicates(self.ids).join(reasons, self.ids).select(
+            *self.ids, *order_only, *S.EVENT_FIELDS, "raw_payload", *(c for c in reasons.columns if c not in self.ids))
 
     def invalid_rows(self) -> DataFrame:
         return self.wide("invalid").select(*self.ids, *INVALID_COLUMNS)
@@ -101,8 +110,10 @@ def clean_messages(raw: DataFrame, config: CleaningConfig = CleaningConfig(),
     With ``stored`` the decoded messages are written once and read back, so a
     run that also writes whole rows decodes every payload a single time.
     """
-    validated = decode_and_validate(spread(raw, list(config.id_cols)), payload_col)
-    return route_validated(validated, config, seeds, stored)
+    messages = spread(raw, list(config.id_cols))
+    run = route_validated(decode_and_validate(messages, payload_col), config, seeds, stored)
+    run.messages, run.payload_col = messages, payload_col
+    return run
 
 
 def route_validated(validated: DataFrame, config: CleaningConfig = CleaningConfig(),

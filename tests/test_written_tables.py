@@ -89,6 +89,16 @@ def test_stored_run_decodes_once(spark, folder):
         assert "parse_json" not in plan and "from_json" not in plan and "Join" not in plan
 
 
+def test_rejected_rows_are_found_by_their_ids(spark, folder, run):
+    raw = spark.read.parquet(f"{folder}/raw_events.parquet")
+    whole = clean_messages(raw.union(raw.limit(50)), stored=True)
+    for rows in ("invalid_rows", "late_rows", "duplicate_rows"):
+        found = getattr(run, rows)()
+        assert found.count() > 0 and same(found, getattr(whole, rows)())
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_rejected_payloads_fail_whatever_is_read(spark):
     checked = spark.createDataFrame([(payload(), False, ["cost is wrong"])],
                                     "raw_payload string, is_valid boolean, errors array<string>")
