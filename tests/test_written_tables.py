@@ -82,6 +82,15 @@ def test_clean_table_refuses_a_conversion_it_holds(spark, scratch):
     assert [(r["event_id"], r["broken_rule"]) for r in refused] == [("second", "conversion_id_unique")]
 
 
+def test_clean_rows_are_written_without_those_the_table_refuses(spark, scratch):
+    sales = [payload(event_id=e, event_type="conversion", conversion_id="sale-1", ingestion_time=f"2026-04-{day}T08:00:03Z")
+             for e, day in (("first", 11), ("second", 20))]
+    raw_frame(spark, [*sales, payload(event_id="third")]).write.parquet(f"{scratch}/raw_events.parquet")
+    stored = clean_messages(raw_frame(spark, [payload(event_id="old")])).clean_rows()
+    stored.withColumn("processed_at", F.current_timestamp()).write.parquet(f"{scratch}/silver_events.parquet")
+    assert sorted(r["event_id"] for r in Q.write_clean_rows(spark, scratch).collect()) == ["first", "third"]
+
+
 def test_stored_run_decodes_once(spark, folder):
     run = clean_messages(spark.read.parquet(f"{folder}/raw_events.parquet"), stored=True)
     for rows in (run.clean_rows(), run.invalid_rows(), run.late_rows(), run.duplicate_rows()):
