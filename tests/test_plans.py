@@ -38,6 +38,14 @@ def test_watermark_windows_are_partitioned_by_chunk(spark, data_dir):
     assert any("_chunk_max" in w for w in windows)
 
 
+def test_choosing_clean_rows_moves_payloads_once(spark, data_dir):
+    from adlake.plans.cleaning_run import clean_messages
+    read = lambda name: spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+    plan = _plan(clean_messages(read("raw_events")).first_clean(read("silver_events")))
+    assert "ShuffledHashJoin" in plan
+    assert "Window" not in plan and "SortMergeJoin" not in plan and "SortAggregate" not in plan
+
+
 def test_strict_rules_stay_in_the_jvm(spark, data_dir):
     plan = _plan(Q.validate_raw_payloads(spark, f"{data_dir}/sf0.001"))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
