@@ -115,7 +115,7 @@ def erase_users(spark: SparkSession, out_dir: str, users: DataFrame, updated_at:
     the metrics count go last, so an interrupted run can be repeated.  Topics,
     archived landing files and intermediate tables follow their own retention.
     """
-    users = users.toDF("user_id").filter("user_id is not null").distinct()
+    users = materialize(users.toDF("user_id").filter("user_id is not null").distinct(), "users")  # a few: no table is shuffled to find their rows
     key = ["metric_date", "window_start", "campaign_id", "advertiser_id"]
     events = counted_events(spark, out_dir)
     keyed = events.withColumns({"metric_date": F.col("event_date"), "window_start": F.date_trunc("minute", "event_time")})
