@@ -22,7 +22,7 @@ KEEP_TOKENS = 0.5
 TOPICS = 8
 LANGUAGE_DIRECTIONS = 8
 FEATURES = 256
-SAMPLE_DOCUMENTS = 4000
+STEPS = 4096  # a unit vector is stored in whole steps, so that sums don't depend on the order of the tasks
 
 _U = np.uint64
 
@@ -36,40 +36,92 @@ def word_profile(texts: list) -> tuple[np.ndarray, np.ndarray]:
     return profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1), counts.sum(axis=1).astype(np.int64)
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, sample: int = SAMPLE_DOCUMENTS) -> np.ndarray:
-    """Topic centroids by k-means on about ``sample`` documents, chosen by a hash of id and text.
-
-    The leading directions of word frequencies tell languages apart, so topics
-    are sought in what remains without them.
-    """
-    share = min(1.0, sample / max(docs.count(), 1))
-    chosen = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000))
-
+def _profiles(docs: DataFrame) -> DataFrame:
+    """The word profile of every document in whole steps."""
     def run(batches):
         for batch in batches:
             texts = batch["text"].to_pylist()
             for s, e in slices(texts):
-                yield pa.RecordBatch.from_arrays([pa.array(list(word_profile(texts[s:e])[0]), pa.list_(pa.float32()))], ["p"])
-
-    rows = [r.p for r in chosen.select("text").mapInArrow(run, "p array<float>").collect()]
-    points = np.array(rows, np.float32).reshape(-1, FEATURES)
-    points = points[np.lexsort(points.T)]  # the order in which tasks end doesn't matter
-    if len(points):
-        lead = np.linalg.svd(points, full_matrices=False)[2][:LANGUAGE_DIRECTIONS]
-        points = points - points @ lead.T @ lead
-        points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
-    if len(points) < topics:
-        return np.vstack([points, np.zeros((topics - len(points), FEATURES), np.float32)])
-    centers = points[[0]]
-    for _ in range(topics - 1):  # each next start is the point farthest from the present ones
-        centers = np.vstack([centers, points[[np.argmin((points @ centers.T).max(axis=1))]]])
-    for _ in range(20):
-        nearest = np.argmax(points @ centers.T, axis=1)
-        for k in range(topics):
-            if (nearest == k).any():
-                mean = points[nearest == k].mean(axis=0)
-                centers[k] = mean / max(np.linalg.norm(mean), 1e-9)
-    return centers
+                steps = np.rint(word_profile(texts[s:e])[0] * STEPS).astype(np.int16)
+                yield pa.RecordBatch.from_arrays([pa.array(list(steps), pa.list_(pa.int16()))], ["p"])
+
+    return store(docs.select("text").mapInArrow(run, "p array<smallint>"), "profiles")
+
+
+def _points(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["p"].flatten().to_numpy().reshape(-1, FEATURES).astype(np.float64)
+
+
+def _rests(points: np.ndarray, lead: np.ndarray) -> np.ndarray:
+    """Unit vectors of what remains of the points without the directions ``lead``; zero where nothing does."""
+    rest = points - points @ lead.T @ lead
+    norm = np.linalg.norm(rest, axis=1, keepdims=True)
+    return np.where(norm > 1, rest / np.maximum(norm, 1), 0.0)
+
+
+def _summed(profiles: DataFrame, measure, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of ``measure(points)``, an array of whole numbers, over all documents."""
+    def run(batches):
+        total = np.zeros(shape, np.int64)
+        for batch in batches:
+            total += measure(_points(batch)).astype(np.int64)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total.ravel()[at])], ["at", "n"])
+
+    sums = profiles.mapInArrow(run, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(shape)
+    total.ravel()[sums["at"].to_numpy()] = sums["n"].to_numpy()
+    return total
+
+
+def _farthest(profiles: DataFrame, lead: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The document that is least like any of the centers."""
+    def run(batches):
+        best = []
+        for batch in batches:
+            points = _points(batch)
+            rests = _rests(points, lead)
+            near = np.where(rests.any(axis=1), np.round((rests @ centers.T).max(axis=1), 9), 2.0)
+            if len(near):
+                ties = np.unique(points[near == near.min()], axis=0)
+                best = [min([*best, (near.min(), ties[0].tolist())])]
+        for near, point in best:
+            yield pa.RecordBatch.from_arrays([pa.array([near]), pa.array([np.array(point, np.int16)], pa.list_(pa.int16()))], ["near", "p"])
+
+    return _rests(np.array([profiles.mapInArrow(run, "near double, p array<smallint>").orderBy("near", "p").first()["p"]], np.float64), lead)
+
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Topic centroids by k-means on all documents.
+
+    The leading directions of word frequencies tell languages apart, so topics
+    are sought in what remains without them.  Every round is one pass over the
+    stored profiles, from which only sums reach the driver.
+    """
+    profiles = _profiles(docs)
+    scatter = _summed(profiles, lambda points: points.T @ points, (FEATURES, FEATURES))
+    lead = np.linalg.eigh(scatter)[1][:, -LANGUAGE_DIRECTIONS:].T
+
+    def means(centers: np.ndarray) -> np.ndarray:
+        def sums(points):
+            rests = _rests(points, lead)
+            mine = np.argmax(rests @ centers.T, axis=1)[:, None] == np.arange(len(centers))
+            return mine.T.astype(np.float64) @ np.rint(rests * STEPS ** 2)
+
+        total = _summed(profiles, sums, centers.shape)
+        norm = np.linalg.norm(total, axis=1, keepdims=True)
+        return np.where(norm > 0, total / np.maximum(norm, 1), centers)
+
+    centers = means(np.zeros((1, FEATURES)))
+    if centers.any():
+        for _ in range(topics - 1):  # each next start is the document farthest from the present ones
+            centers = np.vstack([centers, _farthest(profiles, lead, centers)])
+        for _ in range(20):
+            last, centers = centers, means(centers)
+            if np.array_equal(last, centers):
+                break
+    discard(profiles)
+    return np.vstack([centers, np.zeros((topics - len(centers), FEATURES))]).astype(np.float32)
 
 
 def with_topics(docs: DataFrame, centers: np.ndarray, carry: tuple) -> DataFrame:

@@ -365,3 +365,14 @@ def test_held_out_accuracy(spark, data_dir, run, label, least):
     assert scored.count() == docs.count()
     right = scored.filter("held_out").join(labels, "doc_id").agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0]
     assert right >= least
+
+
+def test_topics_rest_on_every_document(spark):
+    from adlake.llm.mixing import fit_topics
+    from adlake.llm.workers import prepare
+    prepare(spark)
+    docs = spark.range(9000).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 12), i -> concat('w', hash(id, i) % 90))) AS text")
+    first = fit_topics(docs)
+    for changed in (11, 12, 13, 14, 15, 16):  # any document moves the centroids
+        other = docs.selectExpr("doc_id", f"if(doc_id = {changed}, 'one more story about ships', text) AS text")
+        assert (fit_topics(other) != first).any()
