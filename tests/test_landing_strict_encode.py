@@ -127,6 +127,12 @@ def test_strict_messages(spark):
     assert {name: list(row["errors"]) for name, row in zip(cases, checked)} == {name: said for name, (_, said) in cases.items()}
 
 
+def test_normalize_parses_each_payload_once(spark):
+    checked = validate_payloads(raw_frame(spark, [payload()])).localCheckpoint()
+    plan = normalize_events(checked)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("VariantExpressionEvalUtils") + plan.count("parse_json(") == 2  # types, and numbers as they are written
+
+
 def test_normalize_types_valid_and_fails_on_rejected(spark):
     checked = validate_payloads(raw_frame(spark, [payload(), payload(cost="1.25"), payload(session_id="")]))
     rows = normalize_events(checked.filter("is_valid")).orderBy("kafka_offset").collect()
