@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from adlake.operators.dedup import drop_copies
 from adlake.operators.encode import decode_clean_messages, encode_metrics
 from adlake.operators.metrics import MINUTE_COLUMNS, finish_metrics, measure_aggregates
 from adlake.operators.watermark import with_watermark
@@ -28,12 +29,14 @@ from adlake.sinks.topics import publish_batch
 from adlake.streaming.state import newest_before, write_delta
 
 _KEY = ["window_start", "campaign_id", "advertiser_id"]
+_READ = ["event_time", "campaign_id", "advertiser_id", "event_type", "cost", "revenue"]
 _MEASURES = ["impressions", "clicks", "conversions", "_cost_sum", "_revenue_sum"]
 CLEAN_MESSAGE = "kafka_timestamp timestamp, kafka_partition int, kafka_offset bigint, event_id string, key string, value string"
 
 
 def _counted(events: DataFrame, order_cols: Sequence[str], seed_max=None) -> DataFrame:
-    """Events whose window was still open on arrival, with their window start."""
+    """Events whose window was still open on arrival, with their window start; only what the metrics read is moved."""
+    events = events.select(*dict.fromkeys([*order_cols, *_READ]))
     seed = F.timestamp_micros(F.lit(seed_max)) if seed_max is not None else None
     wm = with_watermark(events, order_cols, "event_time", WATERMARK_DELAY_MS, seed)
     start = F.date_trunc("minute", F.col("event_time"))
@@ -99,10 +102,9 @@ def process_clean_messages(spark: SparkSession, messages: DataFrame, batch_id: i
     if last is not None and last[0] is not None:
         values = F.timestamp_micros(F.lit(last[0]).cast("long")), F.lit(last[1]).cast("int"), F.lit(last[2]).cast("long")
         messages = messages.filter(order > F.struct(*[v.alias(c) for v, c in zip(values, RAW_ORDER)]))
-    fresh = materialize(messages.dropDuplicates(list(RAW_ID)), "clean-messages")
-    events = decode_clean_messages(fresh, headers=RAW_ORDER)
-    process_batch(spark, events, batch_id, out_dir, RAW_ORDER, publish)
-    newest = fresh.agg(F.max(order).alias("last"))
+    events = materialize(decode_clean_messages(messages, headers=RAW_ORDER).select(*RAW_ORDER, *_READ), "clean-messages")
+    process_batch(spark, drop_copies(events, RAW_ID), batch_id, out_dir, RAW_ORDER, publish)
+    newest = events.agg(F.max(order).alias("last"))
     if before is not None:
         newest = newest.union(before).agg(F.max("last").alias("last"))
     write_delta(newest, path, batch_id)

@@ -5,6 +5,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from adlake import schemas as S
+from adlake.operators.decode import decode_events
 from adlake.operators.metrics import campaign_metrics_minutely
 from adlake.plans.cleaning_run import clean_messages
 from adlake.streaming import cleaning_stream, ingest_stream, metrics_stream
@@ -39,6 +41,11 @@ def test_retried_publishing_counts_once(spark, tmp_path):
     assert metrics_stream.read_published(spark, out).count() == got.count()
 
 
+def test_live_metrics_move_only_the_fields_they_read(spark):
+    events = decode_events(raw_frame(spark, [payload()]))
+    assert not {"raw_payload", "user_id", "session_id"} & set(metrics_stream._counted(events, S.RAW_ORDER).columns)
+
+
 def test_files_are_ingested_once_and_replaced_ones_reported(spark, tmp_path):
     landing, out = tmp_path / "landing", str(tmp_path / "out")
     landing.mkdir()
