@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     to its smallest one, then its smaller neighbours.  Both steps are a grouped
     minimum, merged before the shuffle, and a key join that adaptive execution
     splits, so one component may hold most nodes.  Every pass is stored in the
-    shared checkpoint folder; the passes end when the links no longer change.
+    shared checkpoint folder; the passes end when every link leads to a root.
     Rows with a null end or a node linked to itself add no link.
     """
     def contract(pairs: DataFrame, larger: bool) -> DataFrame:
@@ -30,19 +30,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         out = out.union(least.select("node", "least"))
         return out.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
-    def state(pairs: DataFrame):
-        return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    def finished(pairs: DataFrame) -> bool:
+        """Whether each node has one link at most to a smaller one, and that one has none."""
+        ends = pairs.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            pairs.select("b", F.lit(0), F.lit(1)))
+        return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1 and up > 0").count() == 0
 
     links = links.select("a", "b").filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = store(links.distinct(), "links")
-    before = state(links)
-    while True:
+    while not finished(links):
         last = links
         links = store(contract(contract(last, True), False), "links")
         discard(last)
-        after = state(links)
-        if after == before:
-            break
-        before = after
     roots = links.select(F.col("a").alias("id"), F.col("b").alias("root"))
     return roots.union(roots.select("root", "root").distinct())

@@ -6,6 +6,8 @@ of ``code * BASE**position`` gives the hash of any span in constant time.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
@@ -64,12 +66,34 @@ class Layout:
         self.codes = np.frombuffer(("\n".join(parts) + "\n").encode("utf-32-le", "surrogatepass"), "<u4")
         self.lengths = np.fromiter(map(len, parts), np.int64, len(parts))
         self.starts = np.concatenate([[0], np.cumsum(self.lengths + 1)[:-1]]).astype(np.int64)
-        up, self._down = _power_tables(len(self.codes) + 1)
-        self._sums = np.zeros(len(self.codes) + 1, _U)
-        np.cumsum((self.codes.astype(_U) + _U(1)) * up[:len(self.codes)], out=self._sums[1:])
+
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        sums = np.zeros(len(self.codes) + 1, _U)
+        np.cumsum((self.codes.astype(_U) + _U(1)) * _power_tables(len(sums))[0][:len(self.codes)], out=sums[1:])
+        return sums
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self._sums[end] - self._sums[start]) * self._down[start])
+        sums = self._sums
+        return mix((sums[end] - sums[start]) * _power_tables(len(sums))[1][start])
+
+    def windows(self, size: int):
+        """(hash, text index) of every span of ``size`` characters; a shorter text is one span, an empty one has none."""
+        codes = np.concatenate([self.codes, np.zeros(size, self.codes.dtype)]).astype(_U) + _U(1)
+        n = len(self.codes)
+        hashes = codes[size - 1:n + size - 1].copy()
+        for i in range(size - 2, -1, -1):
+            hashes *= _U(BASE)
+            hashes += codes[i:n + i]
+        count = np.maximum(self.lengths - size + 1, 0)
+        inside = np.repeat(np.tile([True, False], len(count)), np.stack([count, self.lengths + 1 - count], axis=1).reshape(-1))
+        hashes, owner = mix(hashes[inside]), np.repeat(np.arange(len(count)), count)
+        short = np.flatnonzero((self.lengths > 0) & (self.lengths < size))
+        if len(short):
+            start = self.starts[short]
+            hashes = np.concatenate([hashes, self.spans(start, start + self.lengths[short])])
+            owner = np.concatenate([owner, short])
+        return hashes, owner
 
     def words(self, places: bool = False):
         """(hash, text index) of every run of letters and digits, in order; with ``places`` also its start and end."""
@@ -125,10 +149,26 @@ def numbered(hashes: np.ndarray, owner: np.ndarray):
     return out, owner[order]
 
 
+def tagged(hashes: np.ndarray, owner: np.ndarray, texts: int):
+    """The hashes with their text index in the highest bits, and the number of lower bits; sorted, they lie text by text."""
+    low = 64 - max(int(texts - 1).bit_length(), 1)
+    return owner.astype(_U) << _U(low) | hashes >> _U(64 - low), low
+
+
+def distinct(hashes: np.ndarray, owner: np.ndarray, texts: int):
+    """(hash, text index) without repeats, text by text."""
+    keys, low = tagged(hashes, owner, texts)
+    keys.sort()
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    keys = keys[new]
+    return keys << _U(64 - low), (keys >> _U(low)).astype(np.int64)
+
+
 def overlap(left, right, pairs: int) -> np.ndarray:
     """Jaccard similarity of each pair of sets, given as (hash, pair index) arrays; 0 for two empty sets."""
-    keys = [mix(h ^ mix(o.astype(_U) + _U(BASE))) for h, o in (left, right)]
-    _, at, _ = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-    both = np.bincount(left[1][at], minlength=pairs)
+    keys, low = tagged(*map(np.concatenate, zip(left, right)), pairs)
+    keys.sort()
+    both = np.bincount((keys[1:][keys[1:] == keys[:-1]] >> _U(low)).astype(np.int64), minlength=pairs)
     total = np.bincount(left[1], minlength=pairs) + np.bincount(right[1], minlength=pairs) - both
     return both / np.maximum(total, 1)

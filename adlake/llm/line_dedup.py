@@ -9,6 +9,7 @@ stays.
 
 from __future__ import annotations
 
+from functools import cache
 from hashlib import md5
 
 import numpy as np
@@ -18,25 +19,34 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
 from adlake.llm.dart_minhash import band_hashes, list_column
-from adlake.llm.hashing import Layout, mix, slices
+from adlake.llm.hashing import Layout, distinct, mix, slices
 from adlake.llm.similar import similar_components, similarity
 from adlake.llm.workers import discard, prepare, store
 
 SHINGLE_CHARS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 7
+SIGNED_CHARS = 1 << 17  # of the texts whose lines are signed at a time
 
 _U = np.uint64
 
 
+def single_blanks(line: str) -> str:
+    """The line with each run of white space as one blank, and none at its ends."""
+    if line.isprintable() and "  " not in line:  # the blank is the only printable white space
+        return line.strip(" ")
+    return " ".join(line.split())
+
+
 def shingles(lines: list, size: int = SHINGLE_CHARS):
     """(hash, line index) of the character shingles of each line; a shorter line is one shingle."""
-    text = Layout([" ".join(x.split()) if x else "" for x in lines])
-    count = np.where(text.lengths >= size, text.lengths - size + 1, (text.lengths > 0).astype(np.int64))
-    owner = np.repeat(np.arange(len(lines)), count)
-    first = np.concatenate([[0], np.cumsum(count)[:-1]]).astype(np.int64)
-    start = np.arange(len(owner)) - first[owner] + text.starts[owner]
-    return text.spans(start, start + np.minimum(text.lengths, size)[owner]), owner
+    return Layout(lines).windows(size)
+
+
+@cache
+def _sources(coordinates: int) -> np.ndarray:
+    """For each coordinate, the order in which an empty one looks at the others."""
+    return np.random.default_rng(7).permuted(np.tile(np.arange(coordinates), (coordinates, 1)), axis=1)
 
 
 def signatures(hashes: np.ndarray, owner: np.ndarray, lines: int, coordinates: int) -> np.ndarray:
@@ -44,63 +54,84 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, lines: int, coordinates: i
     none = np.iinfo(_U).max
     marks = np.full(lines * coordinates, none, _U)
     np.minimum.at(marks, owner * coordinates + (hashes % _U(coordinates)).astype(np.int64), mix(hashes))
-    marks = marks.reshape(lines, coordinates)
-    filled = marks != none
-    out, open_rows = marks.copy(), np.flatnonzero(filled.any(axis=1) & ~filled.all(axis=1))
-    order = np.random.default_rng(7).permuted(np.tile(np.arange(coordinates), (coordinates, 1)), axis=1)
+    empty = np.flatnonzero(marks == none)
+    place = empty % coordinates
+    first = empty - place
+    some = np.zeros(lines, bool)
+    some[owner] = True
+    open_cells = some[first // coordinates]
+    empty, place, first = empty[open_cells], place[open_cells], first[open_cells]
+    out, order = marks.copy(), _sources(coordinates)
     for step in range(coordinates):
-        if not len(open_rows):
+        if not len(empty):
             break
-        source = order[:, step]
-        now = out[open_rows]
-        out[open_rows] = np.where(now == none, marks[open_rows][:, source], now)
-        open_rows = open_rows[(out[open_rows] == none).any(axis=1)]
-    return out
+        found = marks.take(first + order[:, step].take(place))
+        out[empty] = found
+        left = np.flatnonzero(found == none)
+        empty, place, first = empty[left], place[left], first[left]
+    return out.reshape(lines, coordinates)
 
 
 def distinct_shingles(lines: list):
     """The same without repeats."""
-    hashes, owner = shingles(lines)
-    _, at = np.unique(mix(hashes ^ mix(owner.astype(_U) + _U(1))), return_index=True)
-    return hashes[at], owner[at]
+    return distinct(*shingles(lines), len(lines))
 
 
 def line_similarity(left: list, right: list) -> np.ndarray:
-    """Exact Jaccard similarity of the character shingles of each pair of lines."""
-    return similarity(distinct_shingles, left, right)
+    """Exact Jaccard similarity of the character shingles of each pair of lines, whatever their white space."""
+    return similarity(distinct_shingles, *([single_blanks(x or "") for x in side] for side in (left, right)))
+
+
+def _plain(text: str):
+    """(place, line) of the lines that are not blank, without differences in case and white space."""
+    for place, line in enumerate(text.split("\n")):
+        line = single_blanks(line)
+        if line:
+            yield place, line.lower()
+
+
+def _digest(line: str) -> bytes:
+    return md5(line.encode("utf-8", "surrogatepass")).digest()
 
 
 def _lines(batches):
-    """Every line with its place and digest; only the first of equal lines in a task is signed."""
-    at, signed = TaskContext.get().partitionId() << 33, set()
+    """Every line with its place and its digest, of which the first half is the node that stands for equal lines."""
+    at = TaskContext.get().partitionId() << 33
+    for batch in batches:
+        row, place, digests = [], [], []
+        for i, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist()):
+            for n, line in _plain(text):
+                row.append(i)
+                place.append(n)
+                digests.append(_digest(line))
+        node, rest = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(at, at + len(row))), pa.array(row, pa.int64()), pa.array(place, pa.int32()), pa.array(node), pa.array(rest)],
+            ["id", "row", "place", "node", "rest"])
+        at += len(row)
+
+
+def _signed(batches):
+    """Band hashes of every different line of a task."""
+    signed = set()
     for batch in batches:
-        ids, texts = batch["row"].to_pylist(), batch["text"].to_pylist()
-        for s, e in slices(texts):
-            row, place, digest, new, lines = [], [], [], [], []
-            for i, text in zip(ids[s:e], texts[s:e]):
-                for n, line in enumerate(text.split("\n")):
-                    if line and not line.isspace():
-                        row.append(i)
-                        place.append(n)
-                        digest.append(md5(" ".join(line.split()).lower().encode("utf-8", "surrogatepass")).digest())
-                        new.append(digest[-1] not in signed)
-                        if new[-1]:
-                            signed.add(digest[-1])
-                            lines.append(line)
-            if not row:
-                continue
-            bands = np.zeros((len(row), BANDS), _U)
-            new = np.array(new)
-            if lines:
-                bands[new] = band_hashes(signatures(*shingles(lines), len(lines), BANDS * ROWS), BANDS)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(at, at + len(row))), pa.array(row, pa.int64()), pa.array(place, pa.int32()),
-                 pa.array(digest, pa.binary()), list_column(bands, new)], ["id", "row", "place", "digest", "bands"])
-            at += len(row)
+        texts = batch["text"].to_pylist()
+        for s, e in slices(texts, SIGNED_CHARS):
+            new = {}
+            for text in texts[s:e]:
+                for _, line in _plain(text):
+                    node = _digest(line)[:8]
+                    if node not in signed:
+                        signed.add(node)
+                        new[node] = line
+            if new:
+                bands = band_hashes(signatures(*shingles(list(new.values())), len(new), BANDS * ROWS), BANDS)
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(new), np.int64)), list_column(bands, np.ones(len(new), bool))],
+                                                 ["id", "bands"])
 
 
 def _chosen(batches):
-    """Texts of the listed lines of each document; ``lines`` holds (place, id, digest) structs."""
+    """The listed lines of each document, each run of white space as one blank; ``lines`` holds (place, id) structs."""
     for batch in batches:
         ids, out = [], []
         for text, lines in zip(batch["text"].to_pylist(), batch["lines"].to_pylist()):
@@ -108,7 +139,7 @@ def _chosen(batches):
             for line in lines:
                 if line["place"] < len(parts):
                     ids.append(line["id"])
-                    out.append(parts[line["place"]])
+                    out.append(single_blanks(parts[line["place"]]))
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(out, pa.string())], ["id", "text"])
 
 
@@ -121,19 +152,22 @@ def duplicate_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     """
     prepare(docs.sparkSession)
     docs = docs.select("row", "text").filter("text is not null")
-    lines = store(docs.mapInArrow(_lines, "id long, row long, place int, digest binary, bands array<long>"), "lines")
-    texts = store(lines.groupBy("digest").agg(F.min("id").alias("id")), "texts")
-    nodes = lines.join(texts.select("id"), "id", "left_semi").select("id", "bands")
+    lines = store(docs.mapInArrow(_lines, "id long, row long, place int, node long, rest long"), "lines")
+    nodes = docs.select("text").mapInArrow(_signed, "id long, bands array<long>")
 
     def content(ids: DataFrame) -> DataFrame:
-        wanted = lines.select("id", "row", "place").join(ids, "id", "left_semi").groupBy("row").agg(
-            F.collect_list(F.struct("place", "id")).alias("lines"))
+        first = lines.join(ids.withColumnRenamed("id", "node"), "node", "left_semi").groupBy("node").agg(
+            F.min(F.struct("id", "row", "place")).alias("first"))
+        wanted = first.groupBy("first.row").agg(F.collect_list(F.struct("first.place", F.col("node").alias("id"))).alias("lines"))
         return docs.join(wanted, "row").select("text", "lines").mapInArrow(_chosen, "id long, text string")
 
     roots = similar_components(nodes, content, distinct_shingles, threshold)
-    heads = texts.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("head"))
-    gone = store(lines.select("id", "row", "place", "digest").join(heads, "digest").filter("id != head").select("row", "place"), "gone")
-    discard(lines, texts, roots)
+    # equal lines have node and rest in common, similar ones their root
+    classed = lines.join(roots.withColumnRenamed("id", "node"), "node", "left").select(
+        "id", "row", "place", F.coalesce("root", "node").alias("node"), F.when(F.col("root").isNull(), F.col("rest")).otherwise(0).alias("rest"))
+    heads = classed.groupBy("node", "rest").agg(F.min("id").alias("head"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    gone = store(classed.join(heads, ["node", "rest"]).filter("id != head").select("row", "place"), "gone")
+    discard(lines, roots)
     return gone
 
 

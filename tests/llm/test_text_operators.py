@@ -133,6 +133,37 @@ def test_every_similar_pair_of_a_bucket_is_linked(spark, monkeypatch, rows_in_bl
     assert [found.get(i, i) for i in range(len(texts))] == want
 
 
+@pytest.mark.parametrize("hashes_at_a_time", [1 << 21, 8])
+def test_members_of_shared_buckets(spark, monkeypatch, hashes_at_a_time):
+    """Rows meet in a bucket whether one task or several hold them; a row read by two tasks counts once."""
+    monkeypatch.setattr(similar, "PACKED_KEYS", hashes_at_a_time)
+    prepare(spark)
+    draw = random.Random(8)
+    bands = {i: [draw.randrange(25) if i % 3 else 7, draw.randrange(400)] for i in range(-60, 60)}
+    rows = [*bands.items(), (5, bands[5]), (6, bands[6])]
+    found = similar.bucket_members(spark.createDataFrame(rows, "id long, bands array<long>").repartition(5)).collect()
+    together = collections.defaultdict(set)
+    for r in found:
+        assert r.leader < r.id
+        together[r.bucket] |= {r.leader, r.id}
+    want = collections.defaultdict(set)
+    for i, keys in bands.items():
+        for band, key in enumerate(keys):
+            want[band, key].add(i)
+    assert sorted(map(sorted, together.values())) == sorted(sorted(x) for x in want.values() if len(x) > 1)
+    assert len(set(found)) == len(found)
+
+
+def test_signing_moves_few_rows(spark):
+    """The band hashes of a task travel as a few packed records, not as a row each."""
+    prepare(spark)
+    nodes = spark.range(0, 20_000, 1, 2).selectExpr("id", "transform(sequence(1, 24), i -> xxhash64(id, i)) bands")
+    parts = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = nodes.mapInArrow(similar._dealt(parts), "part int, keys binary, ids binary, linked binary")
+    count, keys = packed.selectExpr("count(*)", "sum(length(keys)) div 4").first()
+    assert count <= 2 * parts and keys == 20_000 * 24
+
+
 def test_near_duplicates_of_texts_that_share_an_id(spark):
     draw = random.Random(6)
     a, b, c = (words(draw, 80) for _ in range(3))
